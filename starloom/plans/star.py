@@ -169,84 +169,84 @@ _MARKERS_SQL = ", ".join("'" + m.replace("'", "''") + "'" for m in (
 ))
 
 
-def _present_sql(x: str) -> str:
+def present_sql(x: str) -> str:
     return f"(CASE WHEN {x} IN ({_MARKERS_SQL}) THEN NULL ELSE {x} END)"
 
 
-def _int_sql(x: str) -> str:
-    return f"CAST(TRY_CAST(trim({_present_sql(x)}) AS DECIMAL(38,18)) AS BIGINT)"
+def int_sql(x: str) -> str:
+    return f"CAST(TRY_CAST(trim({present_sql(x)}) AS DECIMAL(38,18)) AS BIGINT)"
 
 
-def _ts_sql(x: str) -> str:
+def ts_sql(x: str) -> str:
     return (f"(CASE WHEN regexp_matches({x}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}"
             f"([ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})?$') "
             f"THEN TRY_CAST(replace({x}, 'T', ' ') AS TIMESTAMP) END)")
 
 
-def _money_sql(x: str) -> str:
+def money_sql(x: str) -> str:
     return f"TRY_CAST(regexp_replace({x}, '\\s+', '', 'g') AS DECIMAL(18,2))"
 
 
-def _num_sql(x: str) -> str:
-    v = f"TRY_CAST(trim({_present_sql(x)}) AS DOUBLE)"
+def num_sql(x: str) -> str:
+    v = f"TRY_CAST(trim({present_sql(x)}) AS DOUBLE)"
     return f"(CASE WHEN isnan({v}) OR isinf({v}) THEN NULL ELSE {v} END)"
 
 
-def _key_ok_sql(x: str) -> str:
+def key_ok_sql(x: str) -> str:
     return f"({x} IS NOT NULL AND {x} NOT IN ({_MARKERS_SQL}))"
 
 
 DIM_CUSTOMERS_SQL = f"""
-SELECT customer_id, {_present_sql('customer_unique_id')} AS customer_unique_id,
-       {_int_sql('customer_zip_code_prefix')} AS customer_zip_code_prefix,
-       {_present_sql('customer_city')} AS customer_city,
-       {_present_sql('customer_state')} AS customer_state
-FROM shop_customers WHERE {_key_ok_sql('customer_id')}
+SELECT customer_id, {present_sql('customer_unique_id')} AS customer_unique_id,
+       {int_sql('customer_zip_code_prefix')} AS customer_zip_code_prefix,
+       {present_sql('customer_city')} AS customer_city,
+       {present_sql('customer_state')} AS customer_state
+FROM shop_customers WHERE {key_ok_sql('customer_id')}
 QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY row_no) = 1
 """
 
 DIM_SELLERS_SQL = f"""
-SELECT seller_id, {_int_sql('seller_zip_code_prefix')} AS seller_zip_code_prefix,
-       {_present_sql('seller_city')} AS seller_city,
-       {_present_sql('seller_state')} AS seller_state
-FROM shop_sellers WHERE {_key_ok_sql('seller_id')}
+SELECT seller_id, {int_sql('seller_zip_code_prefix')} AS seller_zip_code_prefix,
+       {present_sql('seller_city')} AS seller_city,
+       {present_sql('seller_state')} AS seller_state
+FROM shop_sellers WHERE {key_ok_sql('seller_id')}
 QUALIFY row_number() OVER (PARTITION BY seller_id ORDER BY row_no) = 1
 """
 
 DIM_PRODUCTS_SQL = f"""
 WITH p AS (
-  SELECT * FROM shop_products WHERE {_key_ok_sql('product_id')}
+  SELECT * FROM shop_products WHERE {key_ok_sql('product_id')}
   QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY row_no) = 1
 ), t AS (
   SELECT product_category_name, product_category_name_english FROM category_names
   QUALIFY row_number() OVER (PARTITION BY product_category_name ORDER BY row_no) = 1
 )
 SELECT p.product_id, t.product_category_name_english AS product_category_name,
-       {', '.join(f"{_int_sql('p.' + m)} AS {m}" for m in PRODUCT_MEASURES)}
-FROM p LEFT JOIN t ON {_present_sql('p.product_category_name')} = t.product_category_name
+       {', '.join(f"{int_sql('p.' + m)} AS {m}" for m in PRODUCT_MEASURES)}
+FROM p LEFT JOIN t ON {present_sql('p.product_category_name')} = t.product_category_name
 """
 
 DIM_ORDERS_CONTEXT_SQL = f"""
-SELECT order_id, {_present_sql('order_status')} AS order_status,
-       {', '.join(f"{_ts_sql(d)} AS {d}" for d in ORDER_DATES)}
-FROM shop_orders WHERE {_key_ok_sql('order_id')}
+SELECT order_id, {present_sql('order_status')} AS order_status,
+       {', '.join(f"{ts_sql(d)} AS {d}" for d in ORDER_DATES)}
+FROM shop_orders WHERE {key_ok_sql('order_id')}
 QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY row_no) = 1
 """
 
 PAYMENTS_ROLLUP_SQL = f"""
 SELECT order_id,
-       max({_int_sql('payment_sequential')}) AS payment_sequential,
-       arg_min({_present_sql('payment_type')}, row_no)
-         FILTER (WHERE {_present_sql('payment_type')} IS NOT NULL) AS payment_type,
-       max({_int_sql('payment_installments')}) AS payment_installments,
-       CAST(coalesce(sum({_money_sql('payment_value')}), 0) AS DECIMAL(18,2)) AS payment_value
-FROM order_payments WHERE {_key_ok_sql('order_id')}
+       max({int_sql('payment_sequential')}) AS payment_sequential,
+       arg_min({present_sql('payment_type')}, row_no)
+         FILTER (WHERE {present_sql('payment_type')} IS NOT NULL) AS payment_type,
+       max({int_sql('payment_installments')}) AS payment_installments,
+       CAST(coalesce(sum({money_sql('payment_value')}), 0) AS DECIMAL(18,2)) AS payment_value
+FROM order_payments WHERE {key_ok_sql('order_id')}
 GROUP BY order_id
 """
 
 REVIEWS_ROLLUP_SQL = f"""
-SELECT order_id, CAST(round_even(avg({_num_sql('review_score')}), 0) AS BIGINT) AS review_score
-FROM order_reviews WHERE {_key_ok_sql('order_id')}
+SELECT order_id, CAST(round_even(avg({num_sql('review_score')}), 0) AS BIGINT) AS review_score
+FROM order_reviews WHERE {key_ok_sql('order_id')}
 GROUP BY order_id
 """
 
@@ -254,17 +254,17 @@ GROUP BY order_id
 FACT_CTE_SQL = f"""
 fact_order_items AS (
   WITH l AS (
-    SELECT order_id, {_int_sql('order_item_id')} AS order_item_id,
-           {_present_sql('product_id')} AS product_id, {_present_sql('seller_id')} AS seller_id,
-           {_ts_sql('shipping_limit_date')} AS shipping_limit_date,
-           {_money_sql('price')} AS price, {_money_sql('freight_value')} AS freight_value
+    SELECT order_id, {int_sql('order_item_id')} AS order_item_id,
+           {present_sql('product_id')} AS product_id, {present_sql('seller_id')} AS seller_id,
+           {ts_sql('shipping_limit_date')} AS shipping_limit_date,
+           {money_sql('price')} AS price, {money_sql('freight_value')} AS freight_value
     FROM order_lines
-    WHERE {_key_ok_sql('order_id')} AND {_int_sql('order_item_id')} IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY order_id, {_int_sql('order_item_id')}
+    WHERE {key_ok_sql('order_id')} AND {int_sql('order_item_id')} IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY order_id, {int_sql('order_item_id')}
                                ORDER BY row_no) = 1
   ), oc AS (
-    SELECT order_id, {_present_sql('customer_id')} AS customer_id FROM shop_orders
-    WHERE {_key_ok_sql('order_id')}
+    SELECT order_id, {present_sql('customer_id')} AS customer_id FROM shop_orders
+    WHERE {key_ok_sql('order_id')}
     QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY row_no) = 1
   ), pay AS ({PAYMENTS_ROLLUP_SQL}), rev AS ({REVIEWS_ROLLUP_SQL})
   SELECT l.order_id, l.order_item_id, l.product_id, l.seller_id, oc.customer_id,
@@ -282,4 +282,12 @@ DIMS_CTE_SQL = (
     f"dim_customers AS ({DIM_CUSTOMERS_SQL}), dim_sellers AS ({DIM_SELLERS_SQL}), "
     f"dim_products AS ({DIM_PRODUCTS_SQL}), dim_orders_context AS ({DIM_ORDERS_CONTEXT_SQL})"
 )
-STAR_CTE_SQL = f"{FACT_CTE_SQL}, {DIMS_CTE_SQL}"
+ORDER_CUSTOMERS_SQL = f"""
+SELECT order_id, {present_sql('customer_id')} AS customer_id FROM shop_orders
+WHERE {key_ok_sql('order_id')}
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY row_no) = 1
+"""
+STAR_CTE_SQL = (
+    f"{FACT_CTE_SQL}, {DIMS_CTE_SQL}, order_customers AS ({ORDER_CUSTOMERS_SQL}), "
+    f"payments_rollup AS ({PAYMENTS_ROLLUP_SQL}), reviews_rollup AS ({REVIEWS_ROLLUP_SQL})"
+)
