@@ -326,3 +326,53 @@ REVENUE_BY_STATE_SQL = _with(
     "SELECT c.customer_state, CAST(sum(f.payment_value) AS DECIMAL(28,2)) AS revenue "
     "FROM fact_order_items f JOIN dim_customers c ON f.customer_id = c.customer_id "
     "GROUP BY 1 ORDER BY 2 DESC NULLS FIRST, 1 ASC NULLS LAST")
+
+
+def _chart_sql(name: str, sql: str, key: str | None, measure: str, kind: str = "text") -> str:
+    if key is None:
+        label = f"'{measure}'"
+    elif kind == "month":
+        label = f"strftime({key}, '%Y-%m')"
+    else:
+        label = f"CAST({key} AS VARCHAR)"
+    return (f"SELECT '{name}' AS chart, {label} AS label, CAST({measure} AS DOUBLE) AS value "
+            f"FROM ({sql})")
+
+
+# chart name -> (reference SQL, key, measure, key kind)
+CHART_SQL = {
+    "total_revenue": (TOTAL_REVENUE_SQL, None, "total_revenue", "text"),
+    "total_orders": (TOTAL_ORDERS_SQL, None, "total_orders", "text"),
+    "total_customers": (TOTAL_CUSTOMERS_SQL, None, "total_customers", "text"),
+    "average_review_score": (AVERAGE_REVIEW_SCORE_SQL, None, "average_review_score", "text"),
+    "monthly_revenue": (MONTHLY_REVENUE_SQL, "month", "revenue", "month"),
+    "orders_by_month": (ORDERS_BY_MONTH_SQL, "month", "total_orders", "month"),
+    "top_categories": (TOP_CATEGORIES_SQL, "product_category_name", "revenue", "text"),
+    "revenue_by_category": (REVENUE_BY_CATEGORY_SQL, "product_category_name", "revenue", "text"),
+    "top_sellers": (TOP_SELLERS_SQL, "seller_id", "revenue", "text"),
+    "revenue_by_seller": (REVENUE_BY_SELLER_SQL, "seller_id", "revenue", "text"),
+    "orders_by_payment_type": (ORDERS_BY_PAYMENT_TYPE_SQL, "payment_type", "number_of_orders",
+                               "text"),
+    "revenue_by_payment_type": (REVENUE_BY_PAYMENT_TYPE_SQL, "payment_type", "revenue", "text"),
+    "order_value_by_review_score": (ORDER_VALUE_BY_REVIEW_SCORE_SQL, "review_score",
+                                    "average_order_value", "text"),
+    "orders_by_review_score": (ORDERS_BY_REVIEW_SCORE_SQL, "review_score", "total_orders", "text"),
+    "freight_by_installments": (FREIGHT_BY_INSTALLMENTS_SQL, "payment_installments",
+                                "average_freight", "text"),
+    "revenue_by_state": (REVENUE_BY_STATE_SQL, "customer_state", "revenue", "text"),
+}
+
+
+def _dashboard_sql(charts: tuple[str, ...]) -> str:
+    return " UNION ALL ".join(
+        _chart_sql(c, CHART_SQL[c][0], CHART_SQL[c][1], CHART_SQL[c][2], CHART_SQL[c][3])
+        for c in charts)
+
+
+DASHBOARD_EXECUTIVE_SQL = _dashboard_sql(EXECUTIVE_CHARTS)
+DASHBOARD_OPERATIONAL_SQL = _dashboard_sql(OPERATIONAL_CHARTS)
+DASHBOARD_TREND_SQL = _dashboard_sql(TREND_CHARTS)
+QUESTION_SUITE_SQL = " UNION ALL ".join(
+    f"SELECT CAST({no} AS BIGINT) AS question_no, '{text}' AS question, label, value "
+    f"FROM ({_chart_sql(name, *CHART_SQL[name])})"
+    for no, (name, text) in enumerate(QUESTIONS, start=1))

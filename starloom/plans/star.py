@@ -251,22 +251,27 @@ GROUP BY order_id
 """
 
 # The fact as a named subquery, for reuse by every reference query over it.
-FACT_CTE_SQL = f"""
-fact_order_items AS (
+def fact_cte_sql(name: str = "fact_order_items", lines: str = "order_lines",
+                 orders: str = "shop_orders", payments: str = "order_payments",
+                 reviews: str = "order_reviews") -> str:
+    pay = PAYMENTS_ROLLUP_SQL.replace("FROM order_payments", f"FROM {payments}")
+    rev = REVIEWS_ROLLUP_SQL.replace("FROM order_reviews", f"FROM {reviews}")
+    return f"""
+{name} AS (
   WITH l AS (
     SELECT order_id, {int_sql('order_item_id')} AS order_item_id,
            {present_sql('product_id')} AS product_id, {present_sql('seller_id')} AS seller_id,
            {ts_sql('shipping_limit_date')} AS shipping_limit_date,
            {money_sql('price')} AS price, {money_sql('freight_value')} AS freight_value
-    FROM order_lines
+    FROM {lines}
     WHERE {key_ok_sql('order_id')} AND {int_sql('order_item_id')} IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY order_id, {int_sql('order_item_id')}
                                ORDER BY row_no) = 1
   ), oc AS (
-    SELECT order_id, {present_sql('customer_id')} AS customer_id FROM shop_orders
+    SELECT order_id, {present_sql('customer_id')} AS customer_id FROM {orders}
     WHERE {key_ok_sql('order_id')}
     QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY row_no) = 1
-  ), pay AS ({PAYMENTS_ROLLUP_SQL}), rev AS ({REVIEWS_ROLLUP_SQL})
+  ), pay AS ({pay}), rev AS ({rev})
   SELECT l.order_id, l.order_item_id, l.product_id, l.seller_id, oc.customer_id,
          l.shipping_limit_date, l.price, l.freight_value, pay.payment_sequential,
          pay.payment_type, pay.payment_installments, pay.payment_value, rev.review_score
@@ -275,6 +280,9 @@ fact_order_items AS (
          LEFT JOIN rev ON l.order_id = rev.order_id
 )"""
 
+
+FACT_CTE_SQL = fact_cte_sql()
+
 FACT_ORDER_ITEMS_SQL = f"WITH {FACT_CTE_SQL} SELECT * FROM fact_order_items"
 
 # The four dimensions as named subqueries.
