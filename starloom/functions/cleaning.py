@@ -62,7 +62,8 @@ def parse_int(c: Column | str) -> Column:
     an error, because silently truncating it would corrupt the dimension.
     """
     c = _col(c)
-    d = present(c).try_cast(_WHOLE_CHECK_TYPE)
+    # No marker is a decimal number, so markers fail the cast by themselves.
+    d = c.try_cast(_WHOLE_CHECK_TYPE)
     return (
         F.when(d.isNull(), F.lit(None).cast("bigint"))
         .when(d != F.floor(d),
@@ -73,7 +74,7 @@ def parse_int(c: Column | str) -> Column:
 
 def parses_as_int(c: Column | str) -> Column:
     """True where ``parse_int`` yields a value (without raising on fractions)."""
-    return present(_col(c)).try_cast(_WHOLE_CHECK_TYPE).isNotNull()
+    return _col(c).try_cast(_WHOLE_CHECK_TYPE).isNotNull()
 
 
 def parse_timestamp(c: Column | str) -> Column:
@@ -102,7 +103,9 @@ def parse_money(c: Column | str) -> Column:
 def parse_number(c: Column | str) -> Column:
     """Number text to double ('4.0' -> 4.0); markers, words, NaN and
     infinities give NULL."""
-    d = present(_col(c)).try_cast("double")
+    # Markers either fail the cast or are NaN, which is dropped with the
+    # infinities.
+    d = _col(c).try_cast("double")
     return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
 
 
