@@ -18,8 +18,11 @@ def _norm(v, places: int):
         return round(float(v), places)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
-    if isinstance(v, (dt.datetime, dt.date)):
+    if isinstance(v, dt.datetime):
         return v
+    if isinstance(v, dt.date):
+        # pandas renders SQL dates as midnight timestamps
+        return dt.datetime(v.year, v.month, v.day)
     if hasattr(v, "item"):
         return _norm(v.item(), places)
     return v
