@@ -102,6 +102,24 @@ class RawExtracts:
         return cls({k: _LazyTable(spark, f"{root.rstrip('/')}/{names[k]}.parquet", RAW_SCHEMAS[k])
                     for k in kinds})
 
+    @classmethod
+    def read_csv(
+        cls,
+        spark: SparkSession,
+        root: str,
+        names: Mapping[str, str] | None = None,
+        kinds: tuple[str, ...] | None = None,
+        multiline_kinds: tuple[str, ...] = ("reviews",),
+    ) -> "RawExtracts":
+        """Open headed CSV extracts stored as ``<root>/<name>.csv`` (a file or
+        a folder of part files), binding columns by header name. Kinds whose
+        text may span lines are read in multi-line mode."""
+        names = {**RAW_TABLE_NAMES, **(names or {})}
+        kinds = kinds or tuple(RAW_SCHEMAS)
+        return cls({k: read_headed_csv(spark, f"{root.rstrip('/')}/{names[k]}.csv",
+                                       RAW_SCHEMAS[k], multiline=k in multiline_kinds)
+                    for k in kinds})
+
     def __getitem__(self, kind: str) -> DataFrame:
         t = self.tables[kind]
         return t.frame() if isinstance(t, _LazyTable) else t
