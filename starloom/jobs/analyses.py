@@ -190,3 +190,14 @@ def approx_order_value_percentiles(spark: SparkSession, source_dir: str) -> Data
 def approx_top_sellers_by_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     hitters = approx.heavy_hitters(fact(spark, source_dir), "seller_id", 0.01)
     return hitters.select("seller_id", F.col("n").cast("double").alias("lines_estimate"))
+
+
+def seller_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    return a.seller_scorecard(fact(spark, source_dir), _orders_dim(spark, source_dir))
+
+
+def category_monthly_item_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = extracts(spark, source_dir)
+    return a.category_monthly_item_revenue(
+        star.fact_from(raw), star.dim_products(raw["products"], raw["categories"]),
+        star.dim_orders_context(raw["orders"]))

@@ -276,6 +276,64 @@ def state_to_state_freight(
     )
 
 
+def seller_scorecard(fact: DataFrame, dim_orders: DataFrame) -> DataFrame:
+    """Per seller: lines, orders, item value, share of lines handed to the
+    carrier after the deadline, share of its orders delivered by the promised
+    date, and the mean rounded review score of its orders.
+
+    Order-level values (delivery, score) count once per seller and order:
+    lines are first reduced to distinct (seller, order) pairs.
+    """
+    lines = fact.filter(F.col("seller_id").isNotNull())
+    o = dim_orders.select("order_id", "order_delivered_carrier_date",
+                          "order_delivered_customer_date", "order_estimated_delivery_date")
+    per_line = lines.join(o, "order_id", "left")
+    late_handover = F.col("order_delivered_carrier_date") > F.col("shipping_limit_date")
+    line_stats = per_line.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("price").cast(REVENUE_TYPE).alias("item_revenue"),
+        F.count(F.when(late_handover, 1)).alias("late_handover_lines"),
+        F.count(F.when(F.col("order_delivered_carrier_date").isNotNull()
+                       & F.col("shipping_limit_date").isNotNull(), 1)).alias("handed_lines"),
+    )
+    orders = per_line.groupBy("seller_id", "order_id").agg(
+        F.max("review_score").alias("review_score"),
+        F.max("order_delivered_customer_date").alias("delivered"),
+        F.max("order_estimated_delivery_date").alias("estimated"),
+    )
+    on_time = F.col("delivered").cast("date") <= F.col("estimated").cast("date")
+    order_stats = orders.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count(F.when(F.col("delivered").isNotNull() & F.col("estimated").isNotNull(), 1))
+        .alias("delivered_orders"),
+        F.count(F.when(on_time, 1)).alias("on_time_orders"),
+        F.avg(F.col("review_score").cast("double")).alias("avg_review_score"),
+    )
+    return line_stats.join(order_stats, "seller_id").select(
+        "seller_id", "lines", "orders", "item_revenue",
+        F.try_divide(F.col("late_handover_lines").cast("double"), F.col("handed_lines"))
+        .alias("late_handover_share"),
+        F.try_divide(F.col("on_time_orders").cast("double"), F.col("delivered_orders"))
+        .alias("on_time_share"),
+        "avg_review_score",
+    )
+
+
+def category_monthly_item_revenue(fact: DataFrame, dim_products: DataFrame,
+                                  dim_orders: DataFrame) -> DataFrame:
+    """Lines, distinct orders and item value per English category and
+    purchase month (lines of unknown products or orders drop out)."""
+    lines = fact.select("order_id", "product_id", "price") \
+        .join(dim_products.select("product_id", "product_category_name"), "product_id") \
+        .join(dim_orders.select("order_id", month_start("order_purchase_timestamp").alias("month")),
+              "order_id")
+    return lines.groupBy("product_category_name", "month").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("order_id").alias("orders"),
+        F.sum("price").cast(REVENUE_TYPE).alias("item_revenue"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the raw tables.
 
@@ -388,3 +446,29 @@ STATE_TO_STATE_FREIGHT_SQL = _with(
     "avg(f.freight_value)::DOUBLE AS avg_freight FROM fact_order_items f "
     "JOIN dim_sellers s USING (seller_id) JOIN dim_customers c ON f.customer_id = c.customer_id "
     "GROUP BY 1, 2")
+SELLER_SCORECARD_SQL = _with(
+    ", pl AS (SELECT f.*, o.order_delivered_carrier_date AS carrier, "
+    "o.order_delivered_customer_date AS delivered, o.order_estimated_delivery_date AS estimated "
+    "FROM fact_order_items f LEFT JOIN dim_orders_context o USING (order_id) "
+    "WHERE f.seller_id IS NOT NULL), "
+    "ls AS (SELECT seller_id, CAST(count(*) AS BIGINT) AS lines, "
+    "CAST(sum(price) AS DECIMAL(28,2)) AS item_revenue, "
+    "count(*) FILTER (WHERE carrier > shipping_limit_date) AS late_lines, "
+    "count(*) FILTER (WHERE carrier IS NOT NULL AND shipping_limit_date IS NOT NULL) AS handed "
+    "FROM pl GROUP BY 1), "
+    "so AS (SELECT seller_id, order_id, max(review_score) AS review_score, max(delivered) AS d, "
+    "max(estimated) AS e FROM pl GROUP BY 1, 2), "
+    "os AS (SELECT seller_id, CAST(count(*) AS BIGINT) AS orders, "
+    "count(*) FILTER (WHERE d IS NOT NULL AND e IS NOT NULL) AS delivered_orders, "
+    "count(*) FILTER (WHERE CAST(d AS DATE) <= CAST(e AS DATE)) AS on_time_orders, "
+    "avg(review_score)::DOUBLE AS avg_review_score FROM so GROUP BY 1) "
+    "SELECT seller_id, lines, orders, item_revenue, "
+    "late_lines::DOUBLE / nullif(handed, 0) AS late_handover_share, "
+    "on_time_orders::DOUBLE / nullif(delivered_orders, 0) AS on_time_share, avg_review_score "
+    "FROM ls JOIN os USING (seller_id)")
+CATEGORY_MONTHLY_ITEM_REVENUE_SQL = _with(
+    f"SELECT p.product_category_name, {_MONTH.format('o.order_purchase_timestamp')} AS month, "
+    "CAST(count(*) AS BIGINT) AS lines, CAST(count(DISTINCT f.order_id) AS BIGINT) AS orders, "
+    "CAST(sum(f.price) AS DECIMAL(28,2)) AS item_revenue FROM fact_order_items f "
+    "JOIN dim_products p USING (product_id) JOIN dim_orders_context o USING (order_id) "
+    "GROUP BY 1, 2")
