@@ -115,7 +115,7 @@ def rejected_rows_quarantine(spark: SparkSession, source_dir: str,
                              target: str | None = None) -> DataFrame:
     """Write the rejected records beside the warehouse and return them."""
     target = target or fresh_folder(spark, "rejected_rows")
-    quality.rejected_rows(extracts(spark, source_dir)).write.mode("overwrite").parquet(target)
+    quality.rejected_rows(extracts(spark, source_dir)).write.parquet(target)
     return spark.read.parquet(target)
 
 
@@ -140,7 +140,7 @@ def late_order_arrivals(spark: SparkSession, source_dir: str,
     dimension itself still takes every record."""
     side_table = side_table or fresh_folder(spark, "late_order_arrivals")
     arrivals.late_order_arrivals(extracts(spark, source_dir)["orders"]) \
-        .write.mode("overwrite").parquet(side_table)
+        .write.parquet(side_table)
     return spark.read.parquet(side_table)
 
 

@@ -72,8 +72,11 @@ class Warehouse:
         return df.filter(F.col("load_id").isin(loads)).drop("load_id")
 
     def write_rows(self, name: str, rows: DataFrame, load_id: str) -> None:
-        """Write one attempt's new rows of a table (invisible until published)."""
-        rows.write.mode("overwrite").parquet(f"{self._path(name)}/load_id={load_id}")
+        """Write one attempt's new rows of a table (invisible until published).
+
+        Every attempt has its own load id, so the folder is always new.
+        """
+        rows.write.parquet(f"{self._path(name)}/load_id={load_id}")
 
     def publish(self, load_id: str) -> None:
         """Make a load's rows visible, all tables at once."""

@@ -1,21 +1,28 @@
 """Merge-on-read storage for streaming results, on plain Parquet.
 
-Each micro-batch writes its changed rows under ``batch_id=<id>``, replacing
-that folder if the batch is replayed after a restart, so every batch lands
-exactly once. Readers merge on read: per key, the row of the latest batch
-wins (or, for keep-first tables, the lowest record number, which is the same
-thing because a key's record number only ever goes down).
+Each micro-batch writes its changed rows to a fresh folder
+``batch_id=<id>/attempt=<uuid>`` and then records a commit marker. A batch
+replayed after a restart writes a second attempt; readers use exactly one
+committed attempt per batch id, so every batch counts once and nothing is
+ever overwritten or deleted. Readers merge on read: per key, the row of the
+latest batch wins (for keep-first tables this is also the lowest record
+number, because a key's record number only ever goes down).
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from starloom.operators.dedup import keep_first
 
 BATCH = "batch_id"
+ATTEMPT = "attempt"
+COMMITS = "_commits"
+_COMMIT_SCHEMA = StructType([StructField(BATCH, LongType()), StructField(ATTEMPT, StringType())])
 
 
 class BatchStore:
@@ -26,23 +33,31 @@ class BatchStore:
         self.root = root.rstrip("/")
         self.schema = schema
 
-    def _exists(self) -> bool:
+    def _exists(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(path)
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.exists(hpath)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store one micro-batch's rows (idempotent for a replayed batch)."""
+        """Store one micro-batch's rows as a new attempt, then commit it."""
+        attempt = uuid.uuid4().hex
         rows.select([f.name for f in self.schema.fields]) \
-            .write.mode("overwrite").parquet(f"{self.root}/{BATCH}={int(batch_id)}")
+            .write.parquet(f"{self.root}/{BATCH}={int(batch_id)}/{ATTEMPT}={attempt}")
+        marker = self.spark.createDataFrame([(int(batch_id), attempt)], _COMMIT_SCHEMA)
+        marker.coalesce(1).write.mode("append").parquet(f"{self.root}/{COMMITS}")
 
     def batches(self) -> DataFrame:
-        """Every stored row with its ``batch_id``."""
-        full = StructType(self.schema.fields + [StructField(BATCH, LongType())])
-        if not self._exists():
-            return self.spark.createDataFrame([], full)
-        return self.spark.read.schema(full).option("basePath", self.root).parquet(self.root)
+        """Every stored row of one committed attempt per batch, with ``batch_id``."""
+        full = StructType(self.schema.fields + [StructField(BATCH, LongType()),
+                                                StructField(ATTEMPT, StringType())])
+        if not self._exists(f"{self.root}/{COMMITS}"):
+            return self.spark.createDataFrame([], full).drop(ATTEMPT)
+        commits = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.root}/{COMMITS}") \
+            .groupBy(BATCH).agg(F.min(ATTEMPT).alias(ATTEMPT))
+        rows = self.spark.read.schema(full).option("basePath", self.root) \
+            .parquet(f"{self.root}/{BATCH}=*")
+        return rows.join(commits, [BATCH, ATTEMPT], "left_semi").drop(ATTEMPT)
 
     def latest(self, keys: list[str]) -> DataFrame:
         """Per key, the row of the latest batch."""
