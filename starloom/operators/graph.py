@@ -39,6 +39,13 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _canonical(moved.unionByName(hub))
 
 
+def _same_edges(x: DataFrame, y: DataFrame) -> bool:
+    # One job: an edge present on only one side means the round changed something.
+    both = x.withColumn("_x", F.lit(True)).join(y.withColumn("_y", F.lit(True)), ["a", "b"],
+                                                "full_outer")
+    return both.filter(F.col("_x").isNull() | F.col("_y").isNull()).isEmpty()
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Label every node with the smallest node of its component.
 
@@ -47,13 +54,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     their own component. Raises if the rounds do not converge.
     """
     current = _canonical(edges).checkpoint(eager=True)
-    n_current = current.count()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint(eager=True)
-        n_next = nxt.count()
-        if n_next == n_current and nxt.join(current, ["a", "b"], "left_anti").isEmpty():
+        if _same_edges(nxt, current):
             break
-        current, n_current = nxt, n_next
+        current = nxt
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     # At convergence each component is a star around its smallest node.

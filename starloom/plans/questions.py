@@ -251,24 +251,35 @@ QUESTIONS = (
 )
 
 
+def _answer(no: int, name: str, text: str, fact: DataFrame,
+            dims: dict[str, DataFrame]) -> DataFrame:
+    return chart_rows(name, fact, dims).select(
+        F.lit(no).cast("bigint").alias("question_no"), F.lit(text).alias("question"),
+        "label", "value")
+
+
 def question_suite(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Answer the eleven questions in order, all answers in one table.
 
-    Each answer is computed and materialised before the next question runs,
-    so the first failing question stops the suite with an error naming it.
-    ``fact`` should already be materialised (for example checkpointed) so
-    that the questions do not rebuild it.
+    All answers are computed in one job and materialised. If that job fails,
+    the questions are run one by one, in order, and the first failing one
+    stops the suite with an error naming it. ``fact`` should already be
+    materialised (for example checkpointed) so it is not rebuilt.
     """
-    answers = None
-    for no, (name, text) in enumerate(QUESTIONS, start=1):
-        try:
-            rows = chart_rows(name, fact, dims).checkpoint(eager=True)
-        except Exception as exc:  # the suite reports which question failed
-            raise QuestionFailed(f"question {no} ({name}) failed: {exc}") from exc
-        part = rows.select(F.lit(no).cast("bigint").alias("question_no"),
-                           F.lit(text).alias("question"), "label", "value")
-        answers = part if answers is None else answers.unionByName(part)
-    return answers
+    parts = [_answer(no, name, text, fact, dims)
+             for no, (name, text) in enumerate(QUESTIONS, start=1)]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    try:
+        return union.checkpoint(eager=True)
+    except Exception as suite_error:  # find and name the first failing question
+        for no, (name, _text) in enumerate(QUESTIONS, start=1):
+            try:
+                parts[no - 1].checkpoint(eager=True)
+            except Exception as exc:
+                raise QuestionFailed(f"question {no} ({name}) failed: {exc}") from exc
+        raise QuestionFailed(f"the question suite failed: {suite_error}") from suite_error
 
 
 # ---------------------------------------------------------------------------
