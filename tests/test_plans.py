@@ -4,11 +4,28 @@ from __future__ import annotations
 
 import pytest
 
-from starloom.jobs import analyses, reports, star as star_jobs
+from starloom.jobs import analyses, reports
+from starloom.plans import star
+from starloom.sources.extracts import RawExtracts
 from tests.conftest import data_dir
 
 SCALE = "sf0.001"
-JOBS = [star_jobs.fact_order_items, star_jobs.dim_products, reports.top_categories,
+
+
+def fact_build(spark, source_dir):
+    return star.fact_from(RawExtracts.read(spark, source_dir))
+
+
+def products_build(spark, source_dir):
+    raw = RawExtracts.read(spark, source_dir)
+    return star.dim_products(raw["products"], raw["categories"])
+
+
+def customers_build(spark, source_dir):
+    return star.dim_customers(RawExtracts.read(spark, source_dir)["customers"])
+
+
+JOBS = [fact_build, products_build, reports.top_categories,
         reports.revenue_by_state, reports.orders_by_month, analyses.cohort_retention,
         analyses.top_products_per_category, analyses.freight_by_distance,
         analyses.key_quality_report, analyses.approx_top_sellers_by_lines,
@@ -34,14 +51,14 @@ def test_scan_reads_only_needed_columns_and_pushes_filters(spark):
     text = "\n".join(payments_scan)
     # only the two columns the measure needs reach the scan
     assert "ReadSchema: struct<order_id:string,payment_value:string>" in text
-    lines_plan = _plan(star_jobs.fact_order_items(spark, data_dir(SCALE)))
+    lines_plan = _plan(fact_build(spark, data_dir(SCALE)))
     assert "PushedFilters: [IsNotNull(order_id)" in lines_plan
     reviews_scan = [line for line in lines_plan.splitlines() if "order_reviews" in line]
     assert all("review_comment_message" not in line for line in reviews_scan)
 
 
 def test_keep_first_combines_before_the_shuffle(spark):
-    plan = _plan(star_jobs.dim_customers(spark, data_dir(SCALE)))
+    plan = _plan(customers_build(spark, data_dir(SCALE)))
     # a partial aggregate below the exchange collapses copies on the map side
     assert "partial_min_by" in plan
     assert plan.index("Exchange") < plan.rindex("partial_min_by")
