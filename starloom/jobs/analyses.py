@@ -201,3 +201,20 @@ def category_monthly_item_revenue(spark: SparkSession, source_dir: str) -> DataF
     return a.category_monthly_item_revenue(
         star.fact_from(raw), star.dim_products(raw["products"], raw["categories"]),
         star.dim_orders_context(raw["orders"]))
+
+
+def delivery_days_by_route(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = extracts(spark, source_dir)
+    return a.delivery_days_by_route(star.fact_from(raw), star.dim_orders_context(raw["orders"]),
+                                    star.dim_sellers(raw["sellers"]),
+                                    star.dim_customers(raw["customers"]))
+
+
+def category_review_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = extracts(spark, source_dir)
+    return a.category_review_scores(star.fact_from(raw),
+                                    star.dim_products(raw["products"], raw["categories"]))
+
+
+def installment_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return a.installment_mix(rollups.payments_rollup(extracts(spark, source_dir)["payments"]))

@@ -334,6 +334,57 @@ def category_monthly_item_revenue(fact: DataFrame, dim_products: DataFrame,
     )
 
 
+def delivery_days_by_route(fact: DataFrame, dim_orders: DataFrame, dim_sellers: DataFrame,
+                           dim_customers: DataFrame) -> DataFrame:
+    """Per seller-state -> customer-state route: delivered orders, mean days
+    from purchase to delivery and the share delivered by the promised date.
+
+    An order counts once per route it uses (lines are reduced to distinct
+    (seller, customer, order) triples first); only orders with purchase and
+    delivery times count.
+    """
+    triples = fact.filter(F.col("seller_id").isNotNull() & F.col("customer_id").isNotNull()) \
+        .select("order_id", "seller_id", "customer_id").distinct()
+    routes = triples.join(dim_sellers.select("seller_id", "seller_state"), "seller_id") \
+        .join(dim_customers.select("customer_id", "customer_state"), "customer_id") \
+        .select("order_id", "seller_state", "customer_state").distinct()
+    delivered = dim_orders.filter(F.col("order_purchase_timestamp").isNotNull()
+                                  & F.col("order_delivered_customer_date").isNotNull())
+    joined = routes.join(delivered, "order_id")
+    on_time = (F.col("order_delivered_customer_date").cast("date")
+               <= F.col("order_estimated_delivery_date").cast("date"))
+    return joined.groupBy("seller_state", "customer_state").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.avg(_days("order_delivered_customer_date", "order_purchase_timestamp"))
+        .alias("avg_delivery_days"),
+        F.try_divide(F.count(F.when(on_time, 1)).cast("double"),
+                     F.count("order_estimated_delivery_date")).alias("on_time_share"),
+    )
+
+
+def category_review_scores(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """Per English category: orders with a score that bought in it, and
+    their mean rounded score (each order once per category)."""
+    pairs = fact.filter(F.col("review_score").isNotNull()) \
+        .select("order_id", "product_id", "review_score") \
+        .join(dim_products.select("product_id", "product_category_name"), "product_id") \
+        .select("product_category_name", "order_id", "review_score").distinct()
+    return pairs.groupBy("product_category_name").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.avg(F.col("review_score").cast("double")).alias("avg_review_score"),
+    )
+
+
+def installment_mix(payments: DataFrame) -> DataFrame:
+    """Orders and mean total paid per (most installments, first payment type)
+    of the payment rollup."""
+    return payments.groupBy("payment_installments", "payment_type").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.try_divide(F.sum("payment_value").cast("double"), F.count("payment_value"))
+        .alias("average_payment"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the raw tables.
 
@@ -472,3 +523,24 @@ CATEGORY_MONTHLY_ITEM_REVENUE_SQL = _with(
     "CAST(sum(f.price) AS DECIMAL(28,2)) AS item_revenue FROM fact_order_items f "
     "JOIN dim_products p USING (product_id) JOIN dim_orders_context o USING (order_id) "
     "GROUP BY 1, 2")
+DELIVERY_DAYS_BY_ROUTE_SQL = _with(
+    ", r AS (SELECT DISTINCT f.order_id, s.seller_state, c.customer_state FROM fact_order_items f "
+    "JOIN dim_sellers s ON f.seller_id = s.seller_id JOIN dim_customers c "
+    "ON f.customer_id = c.customer_id) "
+    "SELECT r.seller_state, r.customer_state, CAST(count(*) AS BIGINT) AS orders, "
+    "avg(epoch(o.order_delivered_customer_date - o.order_purchase_timestamp) / 86400.0)::DOUBLE "
+    "AS avg_delivery_days, (count(*) FILTER (WHERE CAST(o.order_delivered_customer_date AS DATE) "
+    "<= CAST(o.order_estimated_delivery_date AS DATE)))::DOUBLE / "
+    "nullif(count(o.order_estimated_delivery_date), 0) AS on_time_share "
+    "FROM r JOIN dim_orders_context o USING (order_id) "
+    "WHERE o.order_purchase_timestamp IS NOT NULL AND o.order_delivered_customer_date IS NOT NULL "
+    "GROUP BY 1, 2")
+CATEGORY_REVIEW_SCORES_SQL = _with(
+    ", p AS (SELECT DISTINCT d.product_category_name, f.order_id, f.review_score "
+    "FROM fact_order_items f JOIN dim_products d USING (product_id) "
+    "WHERE f.review_score IS NOT NULL) SELECT product_category_name, "
+    "CAST(count(*) AS BIGINT) AS orders, avg(review_score)::DOUBLE AS avg_review_score "
+    "FROM p GROUP BY 1")
+INSTALLMENT_MIX_SQL = _with(
+    "SELECT payment_installments, payment_type, CAST(count(*) AS BIGINT) AS orders, "
+    "avg(payment_value)::DOUBLE AS average_payment FROM payments_rollup GROUP BY 1, 2")
