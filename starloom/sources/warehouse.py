@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from starloom.schemas import WAREHOUSE_KEYS, WAREHOUSE_SCHEMAS
+from starloom.sources.files import read_parquet_if_present
 
 LOADS = "_loads"
 LOADS_SCHEMA = StructType([
@@ -45,19 +46,12 @@ class Warehouse:
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
-
     def published_loads(self) -> list[str]:
         """Ids of published loads; an absent log means an empty warehouse."""
-        path = self._path(LOADS)
-        if not self._exists(path):
+        log = read_parquet_if_present(self.spark, self._path(LOADS), LOADS_SCHEMA)
+        if log is None:
             return []
-        return [r.load_id for r in self.spark.read.schema(LOADS_SCHEMA).parquet(path)
-                .select("load_id").distinct().collect()]
+        return [r.load_id for r in log.select("load_id").distinct().collect()]
 
     def table(self, name: str, loads: list[str] | None = None) -> DataFrame:
         """A warehouse table as readers see it: rows of published loads only,
@@ -65,10 +59,10 @@ class Warehouse:
         schema = WAREHOUSE_SCHEMAS[name]
         loads = self.published_loads() if loads is None else loads
         path = self._path(name)
-        if not loads or not self._exists(path):
-            return self.spark.createDataFrame([], schema)
         full = StructType(schema.fields + [StructField("load_id", StringType())])
-        df = self.spark.read.schema(full).option("basePath", path).parquet(path)
+        df = read_parquet_if_present(self.spark, path, full, base_path=path) if loads else None
+        if df is None:
+            return self.spark.createDataFrame([], schema)
         return df.filter(F.col("load_id").isin(loads)).drop("load_id")
 
     def write_rows(self, name: str, rows: DataFrame, load_id: str) -> None:

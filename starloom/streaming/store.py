@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from starloom.operators.dedup import keep_first
+from starloom.sources.files import read_parquet_if_present
 
 BATCH = "batch_id"
 ATTEMPT = "attempt"
@@ -33,12 +34,6 @@ class BatchStore:
         self.root = root.rstrip("/")
         self.schema = schema
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
-
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store one micro-batch's rows as a new attempt, then commit it."""
         attempt = uuid.uuid4().hex
@@ -51,12 +46,12 @@ class BatchStore:
         """Every stored row of one committed attempt per batch, with ``batch_id``."""
         full = StructType(self.schema.fields + [StructField(BATCH, LongType()),
                                                 StructField(ATTEMPT, StringType())])
-        if not self._exists(f"{self.root}/{COMMITS}"):
+        log = read_parquet_if_present(self.spark, f"{self.root}/{COMMITS}", _COMMIT_SCHEMA)
+        rows = None if log is None else read_parquet_if_present(
+            self.spark, f"{self.root}/{BATCH}=*", full, base_path=self.root)
+        if rows is None:
             return self.spark.createDataFrame([], full).drop(ATTEMPT)
-        commits = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.root}/{COMMITS}") \
-            .groupBy(BATCH).agg(F.min(ATTEMPT).alias(ATTEMPT))
-        rows = self.spark.read.schema(full).option("basePath", self.root) \
-            .parquet(f"{self.root}/{BATCH}=*")
+        commits = log.groupBy(BATCH).agg(F.min(ATTEMPT).alias(ATTEMPT))
         return rows.join(commits, [BATCH, ATTEMPT], "left_semi").drop(ATTEMPT)
 
     def latest(self, keys: list[str]) -> DataFrame:
