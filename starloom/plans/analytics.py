@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.cleaning import month_start, seconds_between
 from starloom.operators.ordering import sort_ascending
+from starloom.operators.skew import join_spreading_hot_keys
 from starloom.plans.star import STAR_CTE_SQL
 
 REVENUE_TYPE = "decimal(28,2)"
@@ -123,7 +124,7 @@ def seller_late_shipments(fact: DataFrame, dim_orders: DataFrame) -> DataFrame:
         .select("order_id", "seller_id", "shipping_limit_date")
     carried = dim_orders.filter(F.col("order_delivered_carrier_date").isNotNull()) \
         .select("order_id", "order_delivered_carrier_date")
-    joined = lines.join(carried, "order_id")
+    joined = join_spreading_hot_keys(lines, carried, "order_id")
     late = F.col("order_delivered_carrier_date") > F.col("shipping_limit_date")
     out = joined.groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("lines"), F.count(F.when(late, 1)).alias("late_lines"))
@@ -263,7 +264,8 @@ def state_to_state_freight(
         F.sum("freight_value").alias("freight_sum"),
         F.count("freight_value").alias("freight_n"),
     )
-    joined = pairs.join(dim_sellers.select("seller_id", "seller_state"), "seller_id") \
+    joined = join_spreading_hot_keys(pairs, dim_sellers.select("seller_id", "seller_state"),
+                                     "seller_id") \
         .join(dim_customers.select("customer_id", "customer_state"), "customer_id")
     out = joined.groupBy("seller_state", "customer_state").agg(
         F.sum("lines").cast("bigint").alias("lines"),
@@ -287,7 +289,7 @@ def seller_scorecard(fact: DataFrame, dim_orders: DataFrame) -> DataFrame:
     lines = fact.filter(F.col("seller_id").isNotNull())
     o = dim_orders.select("order_id", "order_delivered_carrier_date",
                           "order_delivered_customer_date", "order_estimated_delivery_date")
-    per_line = lines.join(o, "order_id", "left")
+    per_line = join_spreading_hot_keys(lines, o, "order_id", "left")
     late_handover = F.col("order_delivered_carrier_date") > F.col("shipping_limit_date")
     line_stats = per_line.groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -345,7 +347,8 @@ def delivery_days_by_route(fact: DataFrame, dim_orders: DataFrame, dim_sellers:
     """
     triples = fact.filter(F.col("seller_id").isNotNull() & F.col("customer_id").isNotNull()) \
         .select("order_id", "seller_id", "customer_id").distinct()
-    routes = triples.join(dim_sellers.select("seller_id", "seller_state"), "seller_id") \
+    routes = join_spreading_hot_keys(triples, dim_sellers.select("seller_id", "seller_state"),
+                                     "seller_id") \
         .join(dim_customers.select("customer_id", "customer_state"), "customer_id") \
         .select("order_id", "seller_state", "customer_state").distinct()
     delivered = dim_orders.filter(F.col("order_purchase_timestamp").isNotNull()

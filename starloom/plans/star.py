@@ -4,7 +4,7 @@ Each build is a pure DataFrame -> DataFrame plan over raw extracts: drop
 keyless rows, keep the lowest-``row_no`` record per key, parse the text
 columns and project the warehouse schema. The fact joins order-grain rollups
 onto the lines; every join is keyed by ``order_id`` so the three order-level
-inputs share one hash partitioning and only the lines move for the join.
+inputs share one hash partitioning and the lines join them once.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from starloom.functions.cleaning import (
 from starloom.operators.dedup import drop_missing_keys, keep_first
 from starloom.operators.joins import translate_categories
 from starloom.operators.rollups import payments_rollup, reviews_rollup
+from starloom.operators.skew import join_spreading_hot_keys
 from starloom.schemas import WAREHOUSE_SCHEMAS
 from starloom.sources.extracts import RawExtracts
 
@@ -133,13 +134,17 @@ def fact_order_items(
     Each line carries its order's customer, the order's payment rollup and its
     rounded review score; order-grain values repeat on every line of the
     order. No foreign key is checked, so orphan lines are kept with NULLs.
+
+    The three order-grain inputs are joined with each other first (they share
+    one partitioning by order id), then the lines join that order context
+    once, spreading any order that holds a large share of the lines.
     """
-    fact = (
-        order_lines(lines)
-        .join(order_customers(orders), "order_id", "left")
-        .join(payments_rollup(payments), "order_id", "left")
-        .join(reviews_rollup(reviews), "order_id", "left")
+    context = (
+        order_customers(orders)
+        .join(payments_rollup(payments), "order_id", "full_outer")
+        .join(reviews_rollup(reviews), "order_id", "full_outer")
     )
+    fact = join_spreading_hot_keys(order_lines(lines), context, "order_id", "left")
     return conform(fact, "fact_order_items")
 
 
