@@ -163,3 +163,34 @@ def test_money_and_scores(spark):
     assert [r.s for r in out] == [4.5, None, None]
     assert out[0].r == 4
     assert [r.t for r in out] == [None, "2021-01-02 03:04:05", None]
+
+
+def test_ties_at_the_cut_keep_the_lowest_ids(spark):
+    rows = [(f"o{i}", 1, f"s{i:02d}", Decimal("10.00")) for i in range(11)]
+    f = spark.createDataFrame(rows, "order_id string, order_item_id long, seller_id string, "
+                                    "payment_value decimal(18,2)")
+    assert [r.seller_id for r in q.top_sellers(f).collect()] == [f"s{i:02d}" for i in range(10)]
+
+
+def test_csv_with_bom_reordered_columns_and_quoted_newline(spark):
+    import os
+
+    from starloom.session import fresh_folder
+    from starloom.sources.extracts import read_headed_csv
+
+    folder = fresh_folder(spark, "test-csv")
+    os.makedirs(folder)
+    # made-up export: byte-order mark, columns out of order, a quoted line
+    # break, a doubled quote and an NA marker
+    text = ('\ufeffcustomer_state,customer_id,customer_city,customer_unique_id,'
+            'customer_zip_code_prefix,row_no\n'
+            'SP,c1,"sao\npaulo",u1,01037,1\n'
+            'RJ,c2,"rio ""de"" janeiro",NA,NA,2\n')
+    with open(os.path.join(folder, "customers.csv"), "w", encoding="utf-8") as fh:
+        fh.write(text)
+    df = read_headed_csv(spark, folder, RAW_SCHEMAS["customers"])
+    dim = {r.customer_id: r for r in star.dim_customers(df).collect()}
+    assert dim["c1"].customer_city == "sao\npaulo" and dim["c1"].customer_zip_code_prefix == 1037
+    assert dim["c2"].customer_city == 'rio "de" janeiro'
+    assert dim["c2"].customer_unique_id is None and dim["c2"].customer_zip_code_prefix is None
+    assert dim["c1"].customer_state == "SP"
