@@ -22,9 +22,20 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Per-key streaming state (order dimension, live counts) lives in RocksDB
+    # on executor disk rather than on the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
+def initial_shuffle_partitions(shuffle_bytes: int, target_bytes: int = 256 << 20) -> int:
+    """Initial shuffle partition count for an expected shuffle size, so that
+    adaptive execution starts from partitions of about ``target_bytes`` and
+    only coalesces (for example 20 TB of shuffled lines -> 81,920)."""
+    return max(1, -(-shuffle_bytes // target_bytes))
+
+
 class SharedFolderNotSet(RuntimeError):
     """The session names no shared checkpoint folder."""
 
