@@ -9,12 +9,18 @@ from starloom.plans import questions as q
 from starloom.plans import star
 
 
-def _dims(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+def _products(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = extracts(spark, source_dir)
-    return {
-        "dim_products": star.dim_products(raw["products"], raw["categories"]),
-        "dim_customers": star.dim_customers(raw["customers"]),
-    }
+    return star.dim_products(raw["products"], raw["categories"])
+
+
+def _customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return star.dim_customers(extracts(spark, source_dir)["customers"])
+
+
+def _dims(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return {"dim_products": _products(spark, source_dir),
+            "dim_customers": _customers(spark, source_dir)}
 
 
 def total_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -38,7 +44,7 @@ def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_categories(spark: SparkSession, source_dir: str) -> DataFrame:
-    return q.top_categories(fact(spark, source_dir), _dims(spark, source_dir)["dim_products"])
+    return q.top_categories(fact(spark, source_dir), _products(spark, source_dir))
 
 
 def top_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -58,7 +64,7 @@ def freight_by_installments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def revenue_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    return q.revenue_by_state(fact(spark, source_dir), _dims(spark, source_dir)["dim_customers"])
+    return q.revenue_by_state(fact(spark, source_dir), _customers(spark, source_dir))
 
 
 def orders_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -66,7 +72,7 @@ def orders_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return q.revenue_by_category(fact(spark, source_dir), _dims(spark, source_dir)["dim_products"])
+    return q.revenue_by_category(fact(spark, source_dir), _products(spark, source_dir))
 
 
 def revenue_by_seller(spark: SparkSession, source_dir: str) -> DataFrame:
