@@ -6,13 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.cleaning import month_start
-from starloom.jobs.common import extracts, fact
+from starloom.jobs.common import extracts, fact, materialise
 from starloom.operators import approx, rollups
 from starloom.plans import analytics as a
 from starloom.plans import arrivals, baskets, geo, quality, star
 from starloom.session import fresh_folder
 
 
+def _stored_fact(spark, source_dir):
+    # Written once to the shared folder: these analyses read the fact twice
+    # (a sample to find hot keys, then the join), so it is not rebuilt.
+    return materialise(spark, fact(spark, source_dir))
+
+
 def _orders_dim(spark, source_dir):
     return star.dim_orders_context(extracts(spark, source_dir)["orders"])
 
@@ -58,7 +64,7 @@ def delivery_performance_by_state(spark: SparkSession, source_dir: str) -> DataF
 
 
 def seller_late_shipments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return a.seller_late_shipments(fact(spark, source_dir), _orders_dim(spark, source_dir))
+    return a.seller_late_shipments(_stored_fact(spark, source_dir), _orders_dim(spark, source_dir))
 
 
 def review_score_by_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -103,7 +109,7 @@ def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame
 
 def state_to_state_freight(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = extracts(spark, source_dir)
-    return a.state_to_state_freight(star.fact_from(raw), star.dim_sellers(raw["sellers"]),
+    return a.state_to_state_freight(_stored_fact(spark, source_dir), star.dim_sellers(raw["sellers"]),
                                     star.dim_customers(raw["customers"]))
 
 
@@ -120,7 +126,7 @@ def rejected_rows_quarantine(spark: SparkSession, source_dir: str,
 
 
 def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.orphan_references(fact(spark, source_dir), _all_dims(spark, source_dir))
+    return quality.orphan_references(_stored_fact(spark, source_dir), _all_dims(spark, source_dir))
 
 
 def _all_dims(spark, source_dir):
@@ -154,7 +160,7 @@ def zip_centroids(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def freight_by_distance(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = extracts(spark, source_dir)
-    return geo.freight_by_distance(star.fact_from(raw), star.dim_sellers(raw["sellers"]),
+    return geo.freight_by_distance(_stored_fact(spark, source_dir), star.dim_sellers(raw["sellers"]),
                                    star.dim_customers(raw["customers"]),
                                    geo.zip_centroids(raw["geolocation"]))
 
@@ -193,7 +199,7 @@ def approx_top_sellers_by_lines(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def seller_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
-    return a.seller_scorecard(fact(spark, source_dir), _orders_dim(spark, source_dir))
+    return a.seller_scorecard(_stored_fact(spark, source_dir), _orders_dim(spark, source_dir))
 
 
 def category_monthly_item_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -205,7 +211,8 @@ def category_monthly_item_revenue(spark: SparkSession, source_dir: str) -> DataF
 
 def delivery_days_by_route(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = extracts(spark, source_dir)
-    return a.delivery_days_by_route(star.fact_from(raw), star.dim_orders_context(raw["orders"]),
+    return a.delivery_days_by_route(_stored_fact(spark, source_dir),
+                                    star.dim_orders_context(raw["orders"]),
                                     star.dim_sellers(raw["sellers"]),
                                     star.dim_customers(raw["customers"]))
 

@@ -43,11 +43,19 @@ def hot_keys(df: DataFrame, keys: Sequence[str], hot_share: float = HOT_SHARE,
 def join_spreading_hot_keys(left: DataFrame, right: DataFrame, on: str | Sequence[str],
                             how: str = "inner", hot_share: float = HOT_SHARE,
                             sample_fraction: float = SAMPLE_FRACTION,
-                            spread: int = SPREAD) -> DataFrame:
+                            spread: int = SPREAD,
+                            sample_source: DataFrame | None = None) -> DataFrame:
     """``left.join(right, on, how)`` for ``how`` in inner, left, left_semi and
-    left_anti, with hot keys of ``left`` spread over ``spread`` tasks."""
+    left_anti, with hot keys of ``left`` spread over ``spread`` tasks.
+
+    Hot keys are found in a sample of ``sample_source`` (default ``left``).
+    Pass a cheaper frame with the same key columns, such as the raw table or
+    a stored fact the left side comes from, when ``left`` is expensive to
+    compute twice.
+    """
     keys = [on] if isinstance(on, str) else list(on)
-    hot = F.broadcast(hot_keys(left, keys, hot_share, sample_fraction)
+    source = left if sample_source is None else sample_source
+    hot = F.broadcast(hot_keys(source, keys, hot_share, sample_fraction)
                       .withColumn(_HOT, F.lit(True)))
     content = [F.col(c) for c in left.columns]
     salted_left = left.join(hot, keys, "left").withColumn(

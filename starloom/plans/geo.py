@@ -61,7 +61,8 @@ def freight_by_distance(fact: DataFrame, dim_sellers: DataFrame, dim_customers:
     customers = dim_customers.join(
         c, dim_customers["customer_zip_code_prefix"] == c["zip_code_prefix"]
     ).select("customer_id", F.col("lat").alias("c_lat"), F.col("lng").alias("c_lng"))
-    placed = join_spreading_hot_keys(pairs, sellers, "seller_id").join(customers, "customer_id")
+    placed = join_spreading_hot_keys(pairs, sellers, "seller_id", sample_source=fact) \
+        .join(customers, "customer_id")
     dist = great_circle_km(F.col("s_lat"), F.col("s_lng"), F.col("c_lat"), F.col("c_lng"))
     band = (F.floor(dist / band_km) * band_km).cast("bigint")
     out = placed.groupBy(band.alias("band_km")).agg(

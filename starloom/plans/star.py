@@ -144,7 +144,10 @@ def fact_order_items(
         .join(payments_rollup(payments), "order_id", "full_outer")
         .join(reviews_rollup(reviews), "order_id", "full_outer")
     )
-    fact = join_spreading_hot_keys(order_lines(lines), context, "order_id", "left")
+    # Hot orders are found in a sample of the raw lines, a cheap scan.
+    keyed = drop_missing_keys(lines.select("order_id"), ["order_id"])
+    fact = join_spreading_hot_keys(order_lines(lines), context, "order_id", "left",
+                                   sample_source=keyed)
     return conform(fact, "fact_order_items")
 
 
