@@ -13,8 +13,9 @@ Two patterns are used:
   order counts, live daily revenue and daily review scores keep their
   per-key state in Spark's state store and emit only changed keys per batch.
 * **Recompute affected keys.** The order-item fact depends on four streams;
-  each batch stores the new raw records and rebuilds the fact rows of the
-  orders it touched, which then replace the stored rows of those orders.
+  each batch stores the new raw records (bucketed by order id) and rebuilds
+  the fact rows of the orders it touched from their buckets only; those rows
+  then replace the stored rows of the same orders.
 """
 
 from __future__ import annotations
@@ -241,11 +242,16 @@ FACT_KINDS = ("lines", "orders", "payments", "reviews")
 
 
 class FactStores:
-    """Raw-record stores of the four streams and the merged fact store."""
+    """Raw-record stores of the four streams and the merged fact store.
 
-    def __init__(self, spark: SparkSession, target: str):
+    Record stores are bucketed by order id, so rebuilding the orders a batch
+    touched reads only the buckets those orders hash to.
+    """
+
+    def __init__(self, spark: SparkSession, target: str, buckets: int = 32):
         root = target.rstrip("/")
-        self.records = {k: BatchStore(spark, f"{root}/records/{k}", RAW_SCHEMAS[k])
+        self.records = {k: BatchStore(spark, f"{root}/records/{k}", RAW_SCHEMAS[k],
+                                      bucket_by="order_id", buckets=buckets)
                         for k in FACT_KINDS}
         fact_schema = WAREHOUSE_SCHEMAS["fact_order_items"]
         self.fact = BatchStore(spark, f"{root}/fact", fact_schema)
@@ -260,7 +266,11 @@ class FactStores:
                 self.records[kind].write(batch.filter(F.col("_kind") == kind).select(cols),
                                          batch_id)
             touched = drop_missing_keys(batch.select("order_id"), ["order_id"]).distinct()
-            current = {k: self.records[k].batches().drop(BATCH)
+            any_store = self.records["lines"]
+            # At most ``buckets`` values, so this list is small by construction.
+            buckets = [r[0] for r in touched.select(any_store.bucket_of("order_id").alias("b"))
+                       .distinct().collect()]
+            current = {k: self.records[k].batches(buckets).drop(BATCH)
                        .join(touched, "order_id", "left_semi") for k in FACT_KINDS}
             rows = star.fact_order_items(current["lines"], current["orders"],
                                          current["payments"], current["reviews"])
