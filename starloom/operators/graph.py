@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.session import shared_root
+
 
 def _canonical(edges: DataFrame) -> DataFrame:
     # Undirected edge as (larger, smaller) with no self loops, each once.
@@ -53,6 +55,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     the same type. Returns ``node`` and ``component``. Isolated nodes are
     their own component. Raises if the rounds do not converge.
     """
+    shared_root(nodes.sparkSession)  # rounds are checkpointed to the shared folder
     current = _canonical(edges).checkpoint(eager=True)
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint(eager=True)
