@@ -2,19 +2,20 @@
 
 Adaptive execution splits skewed partitions only when both join inputs come
 straight from a shuffle; joins against aggregated tables (rollups,
-de-duplicated dimensions) do not qualify. These helpers spread hot keys
+de-duplicated dimensions) do not qualify. This helper splits hot keys off
 explicitly:
 
-1. a small sample of the left side finds the keys holding at least
-   ``hot_share`` of its rows; at most ``1 / hot_share`` keys can qualify, so
-   the hot set has a proven size bound and is broadcast;
-2. each left row of a hot key gets a salt in ``[0, spread)`` from a hash of
-   its own columns (stable if a task is retried);
-3. the right rows of hot keys are repeated once per salt, all other rows
-   keep salt 0, and the join runs on (key, salt).
-
-The sample only decides which keys are spread: every row takes part in the
-join, so results are exactly those of the plain join.
+1. a small sample finds the keys holding at least ``hot_share`` of the left
+   side's rows; at most ``1 / hot_share`` keys can qualify, so the hot set
+   has a proven size bound and is broadcast;
+2. left rows of cold keys join the right side as usual (a shuffled join);
+3. left rows of hot keys join a broadcast of the right side's rows for the
+   hot keys only, which is bounded because the right side holds one row per
+   key, so the hot rows are never shuffled for the join;
+4. the two parts are unioned.
+
+The sample only decides which keys are split off: every row takes part in
+the join, so results are exactly those of the plain join.
 """
 
 from __future__ import annotations
@@ -26,8 +27,6 @@ from pyspark.sql import functions as F
 
 HOT_SHARE = 0.001
 SAMPLE_FRACTION = 0.01
-SPREAD = 64
-_SALT, _HOT = "_salt", "_hot"
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], hot_share: float = HOT_SHARE,
@@ -40,29 +39,21 @@ def hot_keys(df: DataFrame, keys: Sequence[str], hot_share: float = HOT_SHARE,
     return counts.filter(F.col("_n") >= F.lit(hot_share) * total).select(*keys)
 
 
-def join_spreading_hot_keys(left: DataFrame, right: DataFrame, on: str | Sequence[str],
+def join_splitting_hot_keys(left: DataFrame, right: DataFrame, on: str | Sequence[str],
                             how: str = "inner", hot_share: float = HOT_SHARE,
                             sample_fraction: float = SAMPLE_FRACTION,
-                            spread: int = SPREAD,
                             sample_source: DataFrame | None = None) -> DataFrame:
     """``left.join(right, on, how)`` for ``how`` in inner, left, left_semi and
-    left_anti, with hot keys of ``left`` spread over ``spread`` tasks.
+    left_anti, where ``right`` holds at most one row per key.
 
     Hot keys are found in a sample of ``sample_source`` (default ``left``).
-    Pass a cheaper frame with the same key columns, such as the raw table or
-    a stored fact the left side comes from, when ``left`` is expensive to
-    compute twice.
+    Pass a cheaper frame with the same key columns, such as the raw table the
+    left side comes from, when ``left`` is expensive to compute twice.
     """
     keys = [on] if isinstance(on, str) else list(on)
     source = left if sample_source is None else sample_source
-    hot = F.broadcast(hot_keys(source, keys, hot_share, sample_fraction)
-                      .withColumn(_HOT, F.lit(True)))
-    content = [F.col(c) for c in left.columns]
-    salted_left = left.join(hot, keys, "left").withColumn(
-        _SALT, F.when(F.col(_HOT), F.pmod(F.xxhash64(*content), F.lit(spread)))
-        .otherwise(F.lit(0).cast("bigint"))).drop(_HOT)
-    salted_right = right.join(hot, keys, "left").withColumn(
-        _SALT, F.explode(F.when(F.col(_HOT), F.sequence(F.lit(0).cast("bigint"),
-                                                         F.lit(spread - 1).cast("bigint")))
-                         .otherwise(F.array(F.lit(0).cast("bigint"))))).drop(_HOT)
-    return salted_left.join(salted_right, keys + [_SALT], how).drop(_SALT)
+    hot = F.broadcast(hot_keys(source, keys, hot_share, sample_fraction))
+    cold_part = left.join(hot, keys, "left_anti").join(right, keys, how)
+    hot_right = F.broadcast(right.join(hot, keys, "left_semi"))
+    hot_part = left.join(hot, keys, "left_semi").join(hot_right, keys, how)
+    return cold_part.unionByName(hot_part)

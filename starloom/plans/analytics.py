@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.cleaning import month_start, seconds_between
 from starloom.operators.ordering import sort_ascending
-from starloom.operators.skew import join_spreading_hot_keys
+from starloom.operators.skew import join_splitting_hot_keys
 from starloom.plans.star import STAR_CTE_SQL
 
 REVENUE_TYPE = "decimal(28,2)"
@@ -124,7 +124,7 @@ def seller_late_shipments(fact: DataFrame, dim_orders: DataFrame) -> DataFrame:
         .select("order_id", "seller_id", "shipping_limit_date")
     carried = dim_orders.filter(F.col("order_delivered_carrier_date").isNotNull()) \
         .select("order_id", "order_delivered_carrier_date")
-    joined = join_spreading_hot_keys(lines, carried, "order_id", sample_source=fact)
+    joined = join_splitting_hot_keys(lines, carried, "order_id", sample_source=fact)
     late = F.col("order_delivered_carrier_date") > F.col("shipping_limit_date")
     out = joined.groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("lines"), F.count(F.when(late, 1)).alias("late_lines"))
@@ -264,7 +264,7 @@ def state_to_state_freight(
         F.sum("freight_value").alias("freight_sum"),
         F.count("freight_value").alias("freight_n"),
     )
-    joined = join_spreading_hot_keys(pairs, dim_sellers.select("seller_id", "seller_state"),
+    joined = join_splitting_hot_keys(pairs, dim_sellers.select("seller_id", "seller_state"),
                                      "seller_id", sample_source=fact) \
         .join(dim_customers.select("customer_id", "customer_state"), "customer_id")
     out = joined.groupBy("seller_state", "customer_state").agg(
@@ -289,7 +289,7 @@ def seller_scorecard(fact: DataFrame, dim_orders: DataFrame) -> DataFrame:
     lines = fact.filter(F.col("seller_id").isNotNull())
     o = dim_orders.select("order_id", "order_delivered_carrier_date",
                           "order_delivered_customer_date", "order_estimated_delivery_date")
-    per_line = join_spreading_hot_keys(lines, o, "order_id", "left", sample_source=fact)
+    per_line = join_splitting_hot_keys(lines, o, "order_id", "left", sample_source=fact)
     late_handover = F.col("order_delivered_carrier_date") > F.col("shipping_limit_date")
     line_stats = per_line.groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -347,7 +347,7 @@ def delivery_days_by_route(fact: DataFrame, dim_orders: DataFrame, dim_sellers:
     """
     triples = fact.filter(F.col("seller_id").isNotNull() & F.col("customer_id").isNotNull()) \
         .select("order_id", "seller_id", "customer_id").distinct()
-    routes = join_spreading_hot_keys(triples, dim_sellers.select("seller_id", "seller_state"),
+    routes = join_splitting_hot_keys(triples, dim_sellers.select("seller_id", "seller_state"),
                                      "seller_id", sample_source=fact) \
         .join(dim_customers.select("customer_id", "customer_state"), "customer_id") \
         .select("order_id", "seller_state", "customer_state").distinct()

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.cleaning import parse_int
-from starloom.operators.skew import join_spreading_hot_keys
+from starloom.operators.skew import join_splitting_hot_keys
 from starloom.plans.star import STAR_CTE_SQL, int_sql
 
 EARTH_RADIUS_KM = 6371.0
@@ -61,7 +61,7 @@ def freight_by_distance(fact: DataFrame, dim_sellers: DataFrame, dim_customers:
     customers = dim_customers.join(
         c, dim_customers["customer_zip_code_prefix"] == c["zip_code_prefix"]
     ).select("customer_id", F.col("lat").alias("c_lat"), F.col("lng").alias("c_lng"))
-    placed = join_spreading_hot_keys(pairs, sellers, "seller_id", sample_source=fact) \
+    placed = join_splitting_hot_keys(pairs, sellers, "seller_id", sample_source=fact) \
         .join(customers, "customer_id")
     dist = great_circle_km(F.col("s_lat"), F.col("s_lng"), F.col("c_lat"), F.col("c_lng"))
     band = (F.floor(dist / band_km) * band_km).cast("bigint")

@@ -21,8 +21,15 @@ from starloom.functions.cleaning import (
 )
 from starloom.operators.dedup import drop_missing_keys, keep_first
 from starloom.operators.joins import translate_categories
-from starloom.operators.rollups import payments_rollup, reviews_rollup
-from starloom.operators.skew import join_spreading_hot_keys
+from starloom.functions.cleaning import MONEY_TYPE, round_half_even
+from starloom.operators.rollups import (
+    first_present,
+    parse_payments,
+    parse_reviews,
+    payments_rollup,
+    reviews_rollup,
+)
+from starloom.operators.skew import join_splitting_hot_keys
 from starloom.schemas import WAREHOUSE_SCHEMAS
 from starloom.sources.extracts import RawExtracts
 
@@ -126,6 +133,45 @@ def order_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def order_context(orders: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per order id: its customer, payment rollup and rounded review score.
+
+    One grouped aggregation over the union of the three raw inputs, so each
+    is shuffled once and the result is partitioned by order id. Equal to
+    joining ``order_customers``, ``payments_rollup`` and ``reviews_rollup``
+    on order id: an order without payment rows gets NULL payment values, one
+    whose payment values are all NULL gets 0.00.
+    """
+    none = F.lit(None)
+    o = drop_missing_keys(orders.select("order_id", "customer_id", "row_no"), ["order_id"]) \
+        .select("order_id", "row_no", F.lit("o").alias("_kind"),
+                present("customer_id").alias("customer_id"),
+                none.cast("bigint").alias("payment_sequential"),
+                none.cast("string").alias("payment_type"),
+                none.cast("bigint").alias("payment_installments"),
+                none.cast(MONEY_TYPE).alias("payment_value"), none.cast("double").alias("score"))
+    p = parse_payments(payments).select(
+        "order_id", "row_no", F.lit("p").alias("_kind"), none.cast("string").alias("customer_id"),
+        "payment_sequential", "payment_type", "payment_installments", "payment_value",
+        none.cast("double").alias("score"))
+    r = parse_reviews(reviews).select(
+        "order_id", "row_no", F.lit("r").alias("_kind"), none.cast("string").alias("customer_id"),
+        none.cast("bigint").alias("payment_sequential"), none.cast("string").alias("payment_type"),
+        none.cast("bigint").alias("payment_installments"), none.cast(MONEY_TYPE).alias("payment_value"),
+        "score")
+    kind = F.col("_kind")
+    paid_rows = F.count(F.when(kind == "p", 1))
+    return o.unionByName(p).unionByName(r).groupBy("order_id").agg(
+        F.min_by("customer_id", F.struct(kind != "o", F.col("row_no"))).alias("customer_id"),
+        F.max("payment_sequential").alias("payment_sequential"),
+        first_present("payment_type").alias("payment_type"),
+        F.max("payment_installments").alias("payment_installments"),
+        F.when(paid_rows > 0, F.coalesce(F.sum("payment_value"), F.lit(0).cast(MONEY_TYPE)))
+        .cast(MONEY_TYPE).alias("payment_value"),
+        round_half_even(F.avg("score")).alias("review_score"),
+    )
+
+
 def fact_order_items(
     lines: DataFrame, orders: DataFrame, payments: DataFrame, reviews: DataFrame
 ) -> DataFrame:
@@ -135,19 +181,14 @@ def fact_order_items(
     rounded review score; order-grain values repeat on every line of the
     order. No foreign key is checked, so orphan lines are kept with NULLs.
 
-    The three order-grain inputs are joined with each other first (they share
-    one partitioning by order id), then the lines join that order context
-    once, spreading any order that holds a large share of the lines.
+    The order-grain values come from one aggregation (``order_context``);
+    the lines join it once, with any order holding a large share of the
+    lines split off and joined by broadcast.
     """
-    context = (
-        order_customers(orders)
-        .join(payments_rollup(payments), "order_id", "full_outer")
-        .join(reviews_rollup(reviews), "order_id", "full_outer")
-    )
     # Hot orders are found in a sample of the raw lines, a cheap scan.
     keyed = drop_missing_keys(lines.select("order_id"), ["order_id"])
-    fact = join_spreading_hot_keys(order_lines(lines), context, "order_id", "left",
-                                   sample_source=keyed)
+    fact = join_splitting_hot_keys(order_lines(lines), order_context(orders, payments, reviews),
+                                   "order_id", "left", sample_source=keyed)
     return conform(fact, "fact_order_items")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from starloom.operators.skew import hot_keys, join_spreading_hot_keys
+from starloom.operators.skew import hot_keys, join_splitting_hot_keys
 
 
 def _skewed(spark):
@@ -29,20 +29,15 @@ def test_spread_join_equals_plain_join(spark):
     left, right = _skewed(spark)
     for how in ("inner", "left", "left_semi", "left_anti"):
         plain = left.join(right, "k", how)
-        spread = join_spreading_hot_keys(left, right, "k", how, hot_share=0.1, sample_fraction=0.2,
-                                         spread=8)
+        spread = join_splitting_hot_keys(left, right, "k", how, hot_share=0.1, sample_fraction=0.2)
         assert sorted(map(tuple, spread.select(plain.columns).collect()), key=str) == \
             sorted(map(tuple, plain.collect()), key=str), how
 
 
-def test_hot_rows_land_in_many_partitions(spark):
+def test_hot_rows_are_not_shuffled_for_the_join(spark):
     left, right = _skewed(spark)
-    before = spark.conf.get("spark.sql.adaptive.enabled")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        out = join_spreading_hot_keys(left, right, "k", "inner", hot_share=0.1,
-                                      sample_fraction=0.2, spread=8)
-        parts = out.filter(F.col("k") == "hot").groupBy(F.spark_partition_id()).count().count()
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", before)
-    assert parts >= 4
+    out = join_splitting_hot_keys(left, right, "k", "inner", hot_share=0.1, sample_fraction=0.2)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    # the hot part joins a broadcast of the hot keys' right-hand rows
+    assert plan.count("BroadcastHashJoin") >= 3
+    assert out.filter(F.col("k") == "hot").count() == 3000
