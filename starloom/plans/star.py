@@ -2,9 +2,9 @@
 
 Each build is a pure DataFrame -> DataFrame plan over raw extracts: drop
 keyless rows, keep the lowest-``row_no`` record per key, parse the text
-columns and project the warehouse schema. The fact joins order-grain rollups
-onto the lines; every join is keyed by ``order_id`` so the three order-level
-inputs share one hash partitioning and the lines join them once.
+columns and project the warehouse schema. The fact joins one order-grain
+context (customer, payment rollup, review score, built by a single
+aggregation keyed by ``order_id``) onto the de-duplicated lines.
 """
 
 from __future__ import annotations
