@@ -387,3 +387,9 @@ QUESTION_SUITE_SQL = " UNION ALL ".join(
     f"SELECT CAST({no} AS BIGINT) AS question_no, '{text}' AS question, label, value "
     f"FROM ({_chart_sql(name, *CHART_SQL[name])})"
     for no, (name, text) in enumerate(QUESTIONS, start=1))
+
+# Heavy-hitter sellers with exact line counts (estimates may only be closer).
+HEAVY_HITTER_SELLERS_SQL = _with(
+    ", c AS (SELECT seller_id, count(*) AS n FROM fact_order_items WHERE seller_id IS NOT NULL "
+    "GROUP BY 1) SELECT seller_id, CAST(n AS DOUBLE) AS lines_estimate FROM c "
+    "WHERE n >= 0.01 * (SELECT sum(n) FROM c)")
