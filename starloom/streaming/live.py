@@ -11,7 +11,8 @@ Two patterns are used:
 
 * **Stateful aggregation in update mode.** The order dimension, live hourly
   order counts, live daily revenue and daily review scores keep their
-  per-key state in Spark's state store and emit only changed keys per batch.
+  per-key state in Spark's state store and emit only changed keys per batch;
+  hourly counts are then adjusted by per-hour count changes.
 * **Recompute affected keys.** The order-item fact depends on four streams;
   each batch stores the new raw records (bucketed by order id) and rebuilds
   the fact rows of the orders it touched from their buckets only; those rows
@@ -33,6 +34,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
 )
 
 from starloom.functions.cleaning import hour_start, parse_money, parse_number, parse_timestamp
@@ -120,22 +122,76 @@ _PURCHASES = StructType([
 ])
 
 
+_HOUR_DELTAS = StructType([
+    StructField("hour", TimestampNTZType()),
+    StructField("delta", LongType()),
+])
+
+
+class HourlyOrderCounts:
+    """Orders per purchase hour, updated batch by batch.
+
+    Each batch receives the orders whose lowest-numbered record changed. Their
+    previous record is looked up in the order store (only the buckets they
+    hash to, only earlier batches, so a replayed batch computes the same
+    thing), and the batch stores one count change per hour: -1 where an order
+    leaves an hour, +1 where it enters one.
+    """
+
+    def __init__(self, spark: SparkSession, target: str, buckets: int = 32):
+        root = target.rstrip("/")
+        self.orders = BatchStore(spark, f"{root}/orders", _PURCHASES, bucket_by="order_id",
+                                 buckets=buckets)
+        self.deltas = BatchStore(spark, f"{root}/hour_deltas", _HOUR_DELTAS)
+
+    @staticmethod
+    def _hour(col: str):
+        ts = parse_timestamp(col)
+        return F.when(ts.isNotNull(), hour_start(ts))
+
+    def merge_batch(self, changed: DataFrame, batch_id: int) -> None:
+        # The changed orders are stored first and read back from their own
+        # attempt folder, which gives later steps a plain, re-readable input.
+        attempt = self.orders.write(changed, batch_id)
+        spark = self.orders.spark
+        changed = spark.read.schema(self.orders.schema).parquet(attempt)
+        keys = changed.select("order_id")
+        # At most ``buckets`` values, so this list is small by construction.
+        buckets = [r[0] for r in keys.select(self.orders.bucket_of("order_id").alias("b"))
+                   .distinct().collect()]
+        earlier = self.orders.batches(buckets, before=batch_id) \
+            .join(keys, "order_id", "left_semi") \
+            .withColumn("_newest_first", -F.col(BATCH))
+        previous = keep_first(earlier, ["order_id"], order="_newest_first")
+        leaving = previous.select(self._hour("order_purchase_timestamp").alias("hour"),
+                                  F.lit(-1).cast("bigint").alias("delta"))
+        entering = changed.select(self._hour("order_purchase_timestamp").alias("hour"),
+                                  F.lit(1).cast("bigint").alias("delta"))
+        moves = leaving.unionByName(entering).filter(F.col("hour").isNotNull()) \
+            .groupBy("hour").agg(F.sum("delta").alias("delta")) \
+            .filter(F.col("delta") != 0)
+        self.deltas.write(moves, batch_id)
+
+    def current(self) -> DataFrame:
+        """Orders per hour as of the last stored batch."""
+        return self.deltas.batches().groupBy("hour").agg(F.sum("delta").alias("orders")) \
+            .filter(F.col("orders") > 0)
+
+
 def orders_per_hour_query(spark: SparkSession, source_root: str, target: str, checkpoint: str,
                           max_files_per_trigger: int | None = None, **kw) -> StreamingQuery:
-    """Track each order's lowest-numbered record, whose purchase hour is
-    where the order counts; a late lower-numbered record moves it."""
+    """Track each order's lowest-numbered record (state store), whose
+    purchase hour is where the order counts; a late lower-numbered record
+    moves the order to its own hour."""
     stream = record_stream(spark, _source(source_root, "orders"), "orders", max_files_per_trigger)
     first = keep_first(
         drop_missing_keys(stream.select("order_id", "order_purchase_timestamp", "row_no"),
                           ["order_id"]), ["order_id"])
-    return start(first, BatchStore(spark, target, _PURCHASES).write, checkpoint, **kw)
+    return start(first, HourlyOrderCounts(spark, target).merge_batch, checkpoint, **kw)
 
 
 def current_orders_per_hour(spark: SparkSession, target: str) -> DataFrame:
-    orders = BatchStore(spark, target, _PURCHASES).latest(["order_id"])
-    ts = parse_timestamp("order_purchase_timestamp")
-    return orders.filter(ts.isNotNull()).groupBy(hour_start(ts).alias("hour")).agg(
-        F.count(F.lit(1)).alias("orders"))
+    return HourlyOrderCounts(spark, target).current()
 
 
 def realtime_orders_per_hour(spark: SparkSession, source_root: str, target: str,

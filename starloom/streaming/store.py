@@ -46,8 +46,9 @@ class BatchStore:
         """The bucket of a key column's values."""
         return F.pmod(F.xxhash64(F.col(col)), F.lit(self.buckets))
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store one micro-batch's rows as a new attempt, then commit it."""
+    def write(self, rows: DataFrame, batch_id: int) -> str:
+        """Store one micro-batch's rows as a new attempt, commit it and
+        return the attempt's folder."""
         attempt = uuid.uuid4().hex
         out = rows.select([f.name for f in self.schema.fields])
         path = f"{self.root}/{BATCH}={int(batch_id)}/{ATTEMPT}={attempt}"
@@ -58,10 +59,13 @@ class BatchStore:
             out.write.parquet(path)
         marker = self.spark.createDataFrame([(int(batch_id), attempt)], _COMMIT_SCHEMA)
         marker.coalesce(1).write.mode("append").parquet(f"{self.root}/{COMMITS}")
+        return path
 
-    def batches(self, buckets: list[int] | None = None) -> DataFrame:
+    def batches(self, buckets: list[int] | None = None,
+                before: int | None = None) -> DataFrame:
         """Every stored row of one committed attempt per batch, with
-        ``batch_id``; with ``buckets``, only rows filed under those buckets."""
+        ``batch_id``; with ``buckets``, only rows filed under those buckets;
+        with ``before``, only batches numbered lower."""
         extra = [StructField(BATCH, LongType()), StructField(ATTEMPT, StringType())]
         if self.bucket_by:
             extra.append(StructField(BUCKET, LongType()))
@@ -73,6 +77,9 @@ class BatchStore:
             return self.spark.createDataFrame([], full).drop(ATTEMPT, BUCKET)
         if self.bucket_by and buckets is not None:
             rows = rows.filter(F.col(BUCKET).isin(*buckets))
+        if before is not None:
+            rows = rows.filter(F.col(BATCH) < F.lit(int(before)))
+            log = log.filter(F.col(BATCH) < F.lit(int(before)))
         commits = log.groupBy(BATCH).agg(F.min(ATTEMPT).alias(ATTEMPT))
         return rows.join(commits, [BATCH, ATTEMPT], "left_semi").drop(ATTEMPT, BUCKET)
 
