@@ -225,3 +225,9 @@ def category_review_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def installment_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return a.installment_mix(rollups.payments_rollup(extracts(spark, source_dir)["payments"]))
+
+
+def cohort_retention_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = extracts(spark, source_dir)
+    return a.cohort_retention_by_state(_person_orders(spark, source_dir),
+                                       star.dim_customers(raw["customers"]))

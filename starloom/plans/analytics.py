@@ -388,6 +388,24 @@ def installment_mix(payments: DataFrame) -> DataFrame:
     )
 
 
+def cohort_retention_by_state(person_order_rows: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """Cohort retention split by each person's home state: the customer
+    state of their earliest order (ties by order id)."""
+    dated = person_order_rows.filter(F.col("order_purchase_timestamp").isNotNull()) \
+        .join(dim_customers.select("customer_id", "customer_state"), "customer_id")
+    home = dated.groupBy("customer_unique_id").agg(
+        F.min_by("customer_state", F.struct("order_purchase_timestamp", "order_id"))
+        .alias("home_state"))
+    months = dated.select("customer_unique_id",
+                          month_start("order_purchase_timestamp").alias("month")).distinct()
+    cohorts = months.groupBy("customer_unique_id").agg(F.min("month").alias("cohort_month"))
+    joined = months.join(cohorts, "customer_unique_id").join(home, "customer_unique_id")
+    since = ((F.year("month") - F.year("cohort_month")) * 12
+             + F.month("month") - F.month("cohort_month")).cast("bigint")
+    return joined.groupBy(F.col("home_state").alias("customer_state"), "cohort_month",
+                          since.alias("months_since")).agg(F.count(F.lit(1)).alias("persons"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the raw tables.
 
@@ -547,3 +565,15 @@ CATEGORY_REVIEW_SCORES_SQL = _with(
 INSTALLMENT_MIX_SQL = _with(
     "SELECT payment_installments, payment_type, CAST(count(*) AS BIGINT) AS orders, "
     "avg(payment_value)::DOUBLE AS average_payment FROM payments_rollup GROUP BY 1, 2")
+COHORT_RETENTION_BY_STATE_SQL = _with(
+    f", {_PERSON_ORDERS}, d AS (SELECT po.*, c.customer_state FROM person_orders po "
+    "JOIN dim_customers c ON po.customer_id = c.customer_id "
+    "WHERE po.order_purchase_timestamp IS NOT NULL), "
+    "h AS (SELECT customer_unique_id, arg_min_null(customer_state, "
+    "(order_purchase_timestamp, order_id)) AS home_state FROM d GROUP BY 1), "
+    f"pm AS (SELECT DISTINCT customer_unique_id, {_MONTH.format('order_purchase_timestamp')} "
+    "AS month FROM d), c AS (SELECT customer_unique_id, min(month) AS cohort_month FROM pm "
+    "GROUP BY 1) SELECT h.home_state AS customer_state, c.cohort_month, "
+    "CAST((year(pm.month) - year(c.cohort_month)) * 12 + month(pm.month) - month(c.cohort_month) "
+    "AS BIGINT) AS months_since, CAST(count(*) AS BIGINT) AS persons FROM pm "
+    "JOIN c USING (customer_unique_id) JOIN h USING (customer_unique_id) GROUP BY 1, 2, 3")
