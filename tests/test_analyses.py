@@ -29,6 +29,12 @@ CASES = [
     (j.repeat_customers, a.REPEAT_CUSTOMERS_SQL, False),
     (j.customer_lifetime_value, a.CUSTOMER_LIFETIME_VALUE_SQL, False),
     (j.cohort_retention, a.COHORT_RETENTION_SQL, False),
+    (j.cohort_retention_by_state, a.COHORT_RETENTION_BY_STATE_SQL, False),
+    (j.seller_scorecard, a.SELLER_SCORECARD_SQL, False),
+    (j.category_monthly_item_revenue, a.CATEGORY_MONTHLY_ITEM_REVENUE_SQL, False),
+    (j.delivery_days_by_route, a.DELIVERY_DAYS_BY_ROUTE_SQL, False),
+    (j.category_review_scores, a.CATEGORY_REVIEW_SCORES_SQL, False),
+    (j.installment_mix, a.INSTALLMENT_MIX_SQL, False),
     (j.basket_size_distribution, a.BASKET_SIZE_DISTRIBUTION_SQL, False),
     (j.seller_item_revenue, a.SELLER_ITEM_REVENUE_SQL, False),
     (j.freight_share_by_category, a.FREIGHT_SHARE_BY_CATEGORY_SQL, False),
