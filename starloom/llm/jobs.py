@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import exact_dedup, mixing, quality, topk
+from starloom.llm import exact_dedup, mixing, quality, token_files, topk
+from starloom.session import fresh_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -37,3 +38,11 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     scores = quality.score_documents(docs, labels, _remainder() != 2, _remainder() == 3)
     return scores.select("doc_id", (_remainder() == 2).alias("held_out"), "score",
                          (F.col("score") >= quality.ACCEPT).cast("int").alias("predicted"))
+
+
+def token_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as Huffman-coded token files, read them back and sum up each document's ids."""
+    target = fresh_folder(spark, "token-files")
+    token_files.write(_table(spark, folder, "documents"), target,
+                      token_files.tokenizer_definition("word_bpe_49k.json"), end_id=2)
+    return token_files.read(spark, target, digest=True)
