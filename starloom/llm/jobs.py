@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import exact_dedup, mixing, quality, token_files, topk
+from starloom.llm import exact_dedup, html_text, mixing, pieces, quality, token_files, topk
 from starloom.session import fresh_folder
 
 
@@ -46,3 +46,13 @@ def token_documents(spark: SparkSession, folder: str) -> DataFrame:
     token_files.write(_table(spark, folder, "documents"), target,
                       token_files.tokenizer_definition("word_bpe_49k.json"), end_id=2)
     return token_files.read(spark, target, digest=True)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.extract(_table(spark, folder, "pages"))
+
+
+def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """A sampled subword segmentation of every document, checked by decoding it."""
+    return pieces.encode(_table(spark, folder, "documents"), pieces.model_file("piece_bpe_32k.model"))

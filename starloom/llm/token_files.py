@@ -26,30 +26,29 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from starloom.llm.huffman import MAX_BITS, Codebook, code_lengths
 from starloom.llm.storage import stored
 
 BLOCK_TOKENS = 1 << 18
-#: Words whose ids a process remembers; about 100 MB.
-WORDS_KEPT = 400_000
+#: Words whose ids a process remembers; about 200 MB.
+WORDS_KEPT = 1_000_000
 _OTHER_SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space for str.split, not for the tokenizer
 _BLOCKS = ("part int, block int, tokens_before long, n_tokens int, doc_ids binary, doc_tokens binary, "
            "payload binary, checkpoints binary")
 
 
 class WordEncoder:
-    """Encodes texts word by word with a tokenizer that never joins words over white space.
+    """Encodes texts as integers of a NumPy kind, word by word with a tokenizer that never joins words over white space.
 
     Equal words are encoded once. Lower-casing first, which the tokenizer does
     anyway, makes more words equal; it is left out for the few texts where
     that would not commute with the tokenizer's Unicode normalisation.
     """
 
-    def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, definition: str, kind: str = "<u4"):
+        self.tokenizer, self.kind = Tokenizer.from_str(definition), kind
         self.known: dict[str, bytes] = {}
         self.letters: dict[str, str] = {}
 
@@ -65,16 +64,16 @@ class WordEncoder:
                 ids = self._word(word[:-1]) + self._word(word[-1])
             elif word.isalpha() and word.islower() and unicodedata.is_normalized("NFC", word):
                 ids = np.array([t.id for t in self.tokenizer.model.tokenize("".join(map(self._letter, word)))],
-                               dtype="<u4").tobytes()
+                               dtype=self.kind).tobytes()
             else:
-                ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+                ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype=self.kind).tobytes()
             self.known[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
-        """Ids of the whole text as unsigned 32-bit integers."""
+        """Ids of the whole text."""
         if any(c in text for c in _OTHER_SEPARATORS):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.kind).tobytes()
         lower = text.lower()
         if text.isascii() or ("Σ" not in text and "İ" not in text and unicodedata.is_normalized("NFC", text)
                               and unicodedata.is_normalized("NFC", lower)):
@@ -89,39 +88,46 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> WordEncoder:
-    return WordEncoder(definition)
+def _encoder(definition: str, kind: str) -> WordEncoder:
+    return WordEncoder(definition, kind)
 
 
-def tokenise(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
-    """doc_id and ids (unsigned 32-bit integers) of each text and the end id; a null text is empty."""
-    end = np.array([end_id], dtype="<u4").tobytes()
+def tokenise(docs: DataFrame, definition: str, end_id: int, kind: str) -> DataFrame:
+    """doc_id and ids (as integers of a NumPy kind) of each text and the end id; a null text is empty."""
+    end = np.array([end_id], dtype=kind).tobytes()
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _encoder(definition)
+        encoder = _encoder(definition, kind)
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": [encoder.encode(t or "") + end for t in batch["text"]]})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(encode, "doc_id long, ids binary")
 
 
-def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    total = np.zeros(0, dtype=np.int64)
-    for batch in batches:
-        for first in range(0, len(batch), 500):
-            seen = np.bincount(np.frombuffer(b"".join(batch["ids"][first : first + 500]), dtype="<u4"), minlength=len(total))
-            seen[: len(total)] += total
-            total = seen
-    ids = np.flatnonzero(total)
-    yield pd.DataFrame({"token": ids, "uses": total[ids]})
+def _counts(kind: str) -> Callable:
+    """Sums up how often a partition uses each id."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(0, dtype=np.int64)
+        for batch in batches:
+            for first in range(0, len(batch), 500):
+                ids = np.frombuffer(b"".join(batch["ids"][first : first + 500]), dtype=kind)
+                seen = np.bincount(ids, minlength=len(total))
+                seen[: len(total)] += total
+                total = seen
+        used = np.flatnonzero(total)
+        yield pd.DataFrame({"token": used, "uses": total[used]})
+
+    return count
 
 
-def _blocks(codebook: Codebook) -> Callable:
+def _blocks(codebook: Codebook, kind: str) -> Callable:
     """Turns documents in order into blocks of about BLOCK_TOKENS ids; a document is never split."""
+    width = np.dtype(kind).itemsize
 
     def block(part: int, number: int, before: int, rows: list[tuple[int, bytes]]) -> dict:
-        payload, checkpoints = codebook.encode(np.frombuffer(b"".join(ids for _, ids in rows), dtype="<u4"))
-        lengths = np.array([len(ids) // 4 for _, ids in rows], dtype="<i8")
+        payload, checkpoints = codebook.encode(np.frombuffer(b"".join(ids for _, ids in rows), dtype=kind))
+        lengths = np.array([len(ids) // width for _, ids in rows], dtype="<i8")
         # An absent doc_id is kept as the lowest integer.
         doc_ids = np.array([-(2**63) if pd.isna(d) else int(d) for d, _ in rows], dtype="<i8")
         return {"part": part, "block": number, "tokens_before": before, "n_tokens": int(lengths.sum()),
@@ -135,7 +141,7 @@ def _blocks(codebook: Codebook) -> Callable:
         size = 0
         for row in rows:
             held.append(row)
-            size += len(row[1]) // 4
+            size += len(row[1]) // width
             if size >= BLOCK_TOKENS:
                 yield pd.DataFrame([block(part, number, before, held)])
                 number, before, held, size = number + 1, before + size, [], 0
@@ -153,15 +159,17 @@ def write(docs: DataFrame, folder: str, definition: str, end_id: int, max_bits:
     null text only that. Rows with the same doc_id are written one after the
     other, those without one first.
     """
-    tokens = stored(tokenise(docs, definition, end_id), "token-ids")
-    counts = tokens.select("ids").mapInPandas(_counts, "token long, uses long").groupBy("token").agg(F.sum("uses").alias("uses"))
+    ids = max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1
+    kind = "<u2" if ids <= 1 << 16 else "<u4"
+    tokens = stored(tokenise(docs, definition, end_id, kind), "token-ids")
+    counts = tokens.select("ids").mapInPandas(_counts(kind), "token long, uses long").groupBy("token").agg(F.sum("uses").alias("uses"))
     used = counts.orderBy("token").toPandas()  # one row per id of the vocabulary at most
     codebook = Codebook.from_lengths(used["token"].to_numpy(), code_lengths(used["uses"].to_numpy(), max_bits))
     spark = docs.sparkSession
     spark.createDataFrame(pd.DataFrame({"token": codebook.symbols, "bits": codebook.lengths}),
                           "token long, bits long").coalesce(1).write.parquet(f"{folder}/codebook")
     (tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
-     .mapInPandas(_blocks(codebook), _BLOCKS)
+     .mapInPandas(_blocks(codebook, kind), _BLOCKS)
      .write.option("compression", "none").parquet(f"{folder}/blocks"))
 
 
