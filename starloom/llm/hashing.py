@@ -82,8 +82,8 @@ def shingle_sets(texts: list[bytes], size: int = SHINGLE_WORDS) -> list[np.ndarr
         if last - first >= size:
             sets.append(np.unique(runs[first : last - size + 1]))
         else:
-            short = np.uint64(last - first)
+            short = np.array([last - first] if last > first else [], dtype=np.uint64)
             for word in words[first:last]:
                 short = (short + word) * np.uint64(BASE)
-            sets.append(mix(np.array([short] if last > first else [], dtype=np.uint64)))
+            sets.append(mix(short))
     return sets

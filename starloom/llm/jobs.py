@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import exact_dedup, html_text, mixing, pieces, quality, token_files, topk
+from starloom.llm import exact_dedup, html_text, mixing, near_dedup, pieces, quality, repeated_text, token_files, topk
 from starloom.session import fresh_folder
 
 
@@ -28,16 +28,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return topk.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
 
 
-def _remainder():
-    return F.crc32(F.col("doc_id").cast("string")) % 4
-
-
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document; a quarter of the ids never takes part in learning."""
-    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
-    scores = quality.score_documents(docs, labels, _remainder() != 2, _remainder() == 3)
-    return scores.select("doc_id", (_remainder() == 2).alias("held_out"), "score",
-                         (F.col("score") >= quality.ACCEPT).cast("int").alias("predicted"))
+    return quality.score_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
 
 
 def token_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,3 +49,13 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """A sampled subword segmentation of every document, checked by decoding it."""
     return pieces.encode(_table(spark, folder, "documents"), pieces.model_file("piece_bpe_32k.model"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose word shingles agree to 85 percent."""
+    return near_dedup.group_near_copies(_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the passages of 200 bytes that occur again."""
+    return repeated_text.remove_repeated_text(_table(spark, folder, "documents"), texts=False)

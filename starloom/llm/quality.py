@@ -167,35 +167,52 @@ def fit(labelled: DataFrame, features: int = FEATURES, width: float = KERNEL_WID
                         ends, 0.998 * levels + 0.002 * (ends + 1) / 3)
 
 
-def score_documents(docs: DataFrame, labels: DataFrame, learnable: Column, calibrate: Column,
-                    rows: Column | None = None) -> DataFrame:
-    """Add a quality score to every document, learned from the labels of some.
-
-    docs needs doc_id and text; labels needs doc_id and quality. learnable and
-    calibrate are conditions on doc_id: which labels may be used, and which of
-    them serve for calibration. Labels are joined only to learn; a score
-    depends on the text alone. A null text counts as empty and is scored like any other;
-    null labels and labels without a document are ignored. Without usable
-    labels every score is 0.5. Returns doc_id and score, and `rows` as column
-    `document` if given; one row per row of docs.
+def remainder() -> Column:
+    """A stable number from 0 to 3 for each doc_id, by which labels are set apart for testing and calibration."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4
+
+
+def learn(statistics_of: DataFrame, labels: DataFrame) -> QualityModel | None:
+    """Model from doc_id and stats of documents and doc_id and quality of labels.
+
+    Ids with remainder 2 are never learned from, those with 3 serve for calibration.
+    """
+    usable = labels.filter((remainder() != 2) & F.col("quality").isNotNull()).select(
+        "doc_id", F.col("quality").cast("double").alias("quality"), (remainder() == 3).alias("calibrate"))
+    return fit(stored(statistics_of.select("doc_id", "stats").join(usable, "doc_id").drop("doc_id"), "labelled-statistics"))
+
+
+def _score(model: QualityModel | None, stats: Column) -> Column:
+    if model is None:
+        return F.lit(0.5)
+
+    @F.pandas_udf(DoubleType())
+    def score(rows: pd.Series) -> pd.Series:
+        return pd.Series(model.score(np.stack(rows.to_numpy())) if len(rows) else [], dtype=float)
+
+    return score(stats)
+
+
+def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Quality score of every document, learned from the labels of some.
+
+    docs needs doc_id and text; labels needs doc_id and quality; other columns
+    are ignored. A score depends on the text alone. A null text is scored like
+    an empty one; null labels and labels without a document are ignored.
+    Without usable labels every score is 0.5. Returns doc_id, held_out (the id
+    was kept from learning), score and predicted (1 from ACCEPT on); one row per row of docs.
     """
-    kept = [rows.alias("document")] if rows is not None else []
-    if rows is None:
-        scored = stored(docs.select("doc_id", _statistics("text").alias("stats")), "document-statistics")
-        known = scored
-    else:
-        scored = docs.select("doc_id", *kept, _statistics("text").alias("stats"))
-        known = docs.select("doc_id", "text")
-    usable = labels.filter(learnable & F.col("quality").isNotNull()).select(
-        F.col("doc_id"), F.col("quality").cast("double").alias("quality"), calibrate.alias("calibrate"))
-    joined = known.join(usable, "doc_id")
-    if rows is not None:
-        joined = joined.withColumn("stats", _statistics("text"))
-    model = fit(stored(joined.select("stats", "quality", "calibrate"), "labelled-statistics"))
-
-    @F.pandas_udf("double")
-    def score(stats: pd.Series) -> pd.Series:
-        return pd.Series(model.score(np.stack(stats.to_numpy())) if len(stats) else [], dtype=float)
-
-    return scored.select("doc_id", *(["document"] if kept else []),
-                         (score("stats") if model else F.lit(0.5)).alias("score"))
+    known = stored(docs.select("doc_id", _statistics("text").alias("stats")), "document-statistics")
+    return known.select("doc_id", F.coalesce(remainder() == 2, F.lit(False)).alias("held_out"),
+                        _score(learn(known, labels), F.col("stats")).alias("score")).withColumn(
+        "predicted", (F.col("score") >= ACCEPT).cast("int"))
+
+
+def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """docs with a score of at least ACCEPT, with all their columns; all of them if there is nothing to learn from."""
+    known = stored(docs.select("doc_id", _statistics("text").alias("stats")), "document-statistics")
+    model = learn(known, labels)
+    if model is None:
+        return docs
+    rows = docs.select(F.struct("*").alias("document"), _score(model, _statistics("text")).alias("score"))
+    return rows.filter(F.col("score") >= ACCEPT).select("document.*")
