@@ -29,7 +29,7 @@ from starloom.llm.hashing import BASE, mix, powers
 
 #: A piece's weight is its share under Zipf's law for its merge rank, to this power; 0 makes all segmentations alike.
 SHARPNESS = 1.0
-_CHARS_AT_ONCE = 1 << 21
+_CHARS_AT_ONCE = 3 << 18
 _WORDS = re.compile(r"\n| +[^ \n]*|[^ \n]+")
 _CHARS = 1 << 21
 
