@@ -188,9 +188,11 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, keep_first: bool = Fa
     texts has doc_id, key (which tells rows apart) and text.
     """
     found = stored(texts.mapInPandas(_find_stretches(length), _STRETCH), "text-stretches")
-    bits = bloom.bits_for(found.count())
-    anchors = stored(bloom.build(found, F.col("core"), bits, least=2), "repeated-anchors")
-    rows = stored(bloom.perhaps(found, F.col("core"), anchors, bits).filter("perhaps").select("row.*"), "shared-stretches")
+    rows, bits = found, bloom.bits_for(found.count(), bits_per_row=8)
+    for seed in (1, 2):  # what the first filter lets through by chance, the second mostly stops
+        anchors = stored(bloom.build(rows, F.col("core"), bits, seed, least=2), "repeated-anchors")
+        rows = bloom.perhaps(rows, F.col("core"), anchors, bits, seed).filter("perhaps").select("row.*")
+    rows = stored(rows, "shared-stretches")
     kinds = stored(_kinds(rows), "stretch-kinds")
     spans = [_whole(rows, kinds, length, keep_first)]
 
