@@ -29,7 +29,10 @@ MISSING_MARKERS = (
 )
 
 # yyyy-MM-dd, optionally followed by HH:mm:ss after a space or a 'T'.
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
+
+# Decimal numbers only; casts would also take type suffixes and hexadecimal.
+NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 MONEY_TYPE = "decimal(18,2)"
 # Wide enough for every long and for 18 fractional digits, so that a
@@ -74,7 +77,7 @@ def parse_int(c: Column | str) -> Column:
 
 def parses_as_int(c: Column | str) -> Column:
     """True where ``parse_int`` yields a value (without raising on fractions)."""
-    return _col(c).try_cast(_WHOLE_CHECK_TYPE).isNotNull()
+    return _col(c).try_cast(_WHOLE_CHECK_TYPE).try_cast("bigint").isNotNull()
 
 
 def parse_timestamp(c: Column | str) -> Column:
@@ -103,9 +106,8 @@ def parse_money(c: Column | str) -> Column:
 def parse_number(c: Column | str) -> Column:
     """Number text to double ('4.0' -> 4.0); markers, words, NaN and
     infinities give NULL."""
-    # Markers either fail the cast or are NaN, which is dropped with the
-    # infinities.
-    d = _col(c).try_cast("double")
+    c = _col(c)
+    d = F.when(c.rlike(NUMBER_TEXT), c.try_cast("double"))
     return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
 
 

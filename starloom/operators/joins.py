@@ -1,25 +1,10 @@
-"""Join helpers: size-checked broadcast and the category lookup."""
+"""The category lookup."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A lookup is broadcast only when it is proven to hold at most this many rows.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds few rows.
-
-    Counts at most ``max_rows + 1`` rows (a small bounded job). Beyond the
-    limit the frame is returned unmarked, so the planner falls back to a
-    shuffled join (and adaptive execution may still broadcast it if its
-    measured size turns out small).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def translate_categories(
     products: DataFrame,
@@ -33,8 +18,6 @@ def translate_categories(
     exactly; a missing, unknown or untranslated slug becomes NULL and the
     original slug is never kept.
     """
-    small = broadcast_if_bounded(
-        lookup.select(F.col(slug_col).alias("_slug"), F.col(name_col).alias("_name"))
-    )
+    small = lookup.select(F.col(slug_col).alias("_slug"), F.col(name_col).alias("_name"))
     joined = products.join(small, products[slug_col] == small["_slug"], "left")
     return joined.withColumn(slug_col, F.col("_name")).drop("_slug", "_name")

@@ -14,8 +14,10 @@ explicitly:
    key, so the hot rows are never shuffled for the join;
 4. the two parts are unioned.
 
-The sample only decides which keys are split off: every row takes part in
-the join, so results are exactly those of the plain join.
+The sample only decides which keys are split off. It is drawn once and its
+keys are stored before the join, so all branches agree on them even if an
+input is computed again in another row order: every row takes part in exactly
+one branch, and results are those of the plain join.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.session import shared_root
+
 HOT_SHARE = 0.001
 SAMPLE_FRACTION = 0.01
 
@@ -52,7 +56,8 @@ def join_splitting_hot_keys(left: DataFrame, right: DataFrame, on: str | Sequenc
     """
     keys = [on] if isinstance(on, str) else list(on)
     source = left if sample_source is None else sample_source
-    hot = F.broadcast(hot_keys(source, keys, hot_share, sample_fraction))
+    shared_root(left.sparkSession)
+    hot = F.broadcast(hot_keys(source, keys, hot_share, sample_fraction).checkpoint(eager=True))
     cold_part = left.join(hot, keys, "left_anti").join(right, keys, how)
     hot_right = F.broadcast(right.join(hot, keys, "left_semi"))
     hot_part = left.join(hot, keys, "left_semi").join(hot_right, keys, how)

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.cleaning import parse_number, parse_timestamp, seconds_between
-from starloom.operators.joins import broadcast_if_bounded
 from starloom.plans.star import num_sql, ts_sql
 
 # Records per block of arrival numbers when computing running maxima.
@@ -39,7 +38,7 @@ def late_order_arrivals(orders: DataFrame, tolerance_seconds: int = 86400,
     inside = Window.partitionBy("block").orderBy("row_no") \
         .rowsBetween(Window.unboundedPreceding, -1)
     running = recs.withColumn("inside_max", F.max("ts").over(inside)) \
-        .join(broadcast_if_bounded(prior), "block")
+        .join(prior, "block")
     newest = F.greatest("inside_max", "prior_max")
     mark = newest - F.expr(f"INTERVAL {int(tolerance_seconds)} SECONDS")
     flagged = running.withColumn("mark", mark).filter(F.col("ts") < F.col("mark"))

@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from starloom.schemas import RAW_SCHEMAS, RAW_TABLE_NAMES
 
@@ -52,26 +52,29 @@ def read_headed_csv(
     schema: StructType,
     *,
     multiline: bool = True,
-    mode: str = "PERMISSIVE",
+    mode: str = "FAILFAST",
 ) -> DataFrame:
     """Read headed CSV, binding columns by header name.
 
     Every field is read as text; columns absent from ``schema`` are ignored
-    and a missing one is an error. Quoted fields may hold commas, doubled
+    and a missing one is an error, and so are malformed records and files whose
+    columns stand in another order than the first file's. Quoted fields may hold commas, doubled
     quotes and line breaks when ``multiline`` is on (such files are read whole
     per file, so write large exports as many files). Non-text columns of
     ``schema`` are cast from the text.
     """
-    raw = (
+    reader = (
         spark.read.option("header", True)
         .option("inferSchema", False)
+        .option("enforceSchema", False)
         .option("multiLine", multiline)
         .option("escape", '"')
         .option("quote", '"')
         .option("mode", mode)
         .option("encoding", "UTF-8")
-        .csv(path)
     )
+    names = reader.csv(path).columns
+    raw = reader.schema(StructType([StructField(n, StringType()) for n in names])).csv(path)
     _check_columns(raw.columns, schema, path)
     return raw.select(
         [F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields]

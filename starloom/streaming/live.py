@@ -106,7 +106,7 @@ def current_orders_dimension(spark: SparkSession, target: str) -> DataFrame:
 
 
 def orders_stream_ingest(spark: SparkSession, source_root: str, target: str, checkpoint: str,
-                         max_files_per_trigger: int | None = 1) -> DataFrame:
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     run_until_caught_up(orders_dimension_query(spark, source_root, target, checkpoint,
                                                max_files_per_trigger))
     return current_orders_dimension(spark, target)
@@ -195,7 +195,7 @@ def current_orders_per_hour(spark: SparkSession, target: str) -> DataFrame:
 
 
 def realtime_orders_per_hour(spark: SparkSession, source_root: str, target: str,
-                             checkpoint: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+                             checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     run_until_caught_up(orders_per_hour_query(spark, source_root, target, checkpoint,
                                               max_files_per_trigger))
     return current_orders_per_hour(spark, target)
@@ -248,7 +248,7 @@ def current_revenue_by_day(spark: SparkSession, target: str) -> DataFrame:
 
 
 def realtime_revenue_by_day(spark: SparkSession, source_root: str, target: str,
-                            checkpoint: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+                            checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     run_until_caught_up(revenue_by_day_query(spark, source_root, target, checkpoint,
                                              max_files_per_trigger))
     return current_revenue_by_day(spark, target)
@@ -285,7 +285,7 @@ def current_review_daily_score(spark: SparkSession, target: str) -> DataFrame:
 
 
 def review_stream_daily_score(spark: SparkSession, source_root: str, target: str,
-                              checkpoint: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+                              checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     run_until_caught_up(review_daily_query(spark, source_root, target, checkpoint,
                                            max_files_per_trigger))
     return current_review_daily_score(spark, target)
@@ -358,6 +358,6 @@ def fact_query(spark: SparkSession, source_root: str, target: str, checkpoint: s
 
 
 def fact_stream_upsert(spark: SparkSession, source_root: str, target: str, checkpoint: str,
-                       max_files_per_trigger: int | None = 1) -> DataFrame:
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     run_until_caught_up(fact_query(spark, source_root, target, checkpoint, max_files_per_trigger))
     return FactStores(spark, target).current_fact()

@@ -11,6 +11,7 @@ from starloom.functions import (
     parse_int,
     parse_number,
     parse_timestamp,
+    parses_as_int,
     present,
     seconds_between,
 )
@@ -42,3 +43,11 @@ def test_zone_free_dates(spark):
     assert [r.l for r in out] == ["2023-03", "2024-02"]
     assert [r.h for r in out] == ["2023-03-26 02:00:00", "2024-02-29 23:00:00"]
     assert [r.s for r in out] == [91800, 172799]
+
+
+def test_near_numbers_and_dates_are_refused(spark):
+    rows = spark.createDataFrame([("5d",), ("0x1p2",), ("2022-01-01\n",), ("12345678901234567890",), ("4.0",)], "t string")
+    got = rows.select(parse_number("t").alias("n"), parse_timestamp("t").alias("at"), parses_as_int("t").alias("i")).collect()
+    assert [r.n for r in got] == [None, None, None, 12345678901234567890.0, 4.0]
+    assert [r.at for r in got] == [None] * 5
+    assert [r.i for r in got] == [False, False, False, False, True]
