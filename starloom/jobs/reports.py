@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.jobs.common import extracts, fact, materialise
 from starloom.plans import questions as q
-from starloom.plans import star
+from starloom.plans import sales, star
+from starloom.session import fresh_folder
 
 
 def _products(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -108,3 +109,13 @@ def dashboard_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 def question_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     f = materialise(spark, fact(spark, source_dir))
     return q.question_suite(f, _dims(spark, source_dir))
+
+
+def sales_reporting_dataset(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
+    """Store the wide table of sales lines at ``path`` (a new folder under the
+    shared checkpoint folder when not given) and return it as stored."""
+    path = path or fresh_folder(spark, "sales-lines")
+    built = star.build_star(extracts(spark, source_dir))
+    lines = sales.sales_lines(materialise(spark, built["fact_order_items"]), built)
+    lines.write.parquet(path)
+    return spark.read.schema(lines.schema).parquet(path)

@@ -14,6 +14,9 @@ explicitly:
    key, so the hot rows are never shuffled for the join;
 4. the two parts are unioned.
 
+NULL counts as a key when hot keys are found, so many rows without a key stay
+where they are instead of meeting in one task; as in any join they match nothing.
+
 The sample only decides which keys are split off. It is drawn once and its
 keys are stored before the join, so all branches agree on them even if an
 input is computed again in another row order: every row takes part in exactly
@@ -23,6 +26,7 @@ one branch, and results are those of the plain join.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,8 +61,10 @@ def join_splitting_hot_keys(left: DataFrame, right: DataFrame, on: str | Sequenc
     keys = [on] if isinstance(on, str) else list(on)
     source = left if sample_source is None else sample_source
     shared_root(left.sparkSession)
-    hot = F.broadcast(hot_keys(source, keys, hot_share, sample_fraction).checkpoint(eager=True))
-    cold_part = left.join(hot, keys, "left_anti").join(right, keys, how)
-    hot_right = F.broadcast(right.join(hot, keys, "left_semi"))
-    hot_part = left.join(hot, keys, "left_semi").join(hot_right, keys, how)
+    hot = F.broadcast(hot_keys(source, keys, hot_share, sample_fraction)
+                      .toDF(*(f"_hot_{k}" for k in keys)).checkpoint(eager=True))
+    is_hot = reduce(lambda a, b: a & b, (F.col(k).eqNullSafe(F.col(f"_hot_{k}")) for k in keys))
+    cold_part = left.join(hot, is_hot, "left_anti").join(right, keys, how)
+    hot_right = F.broadcast(right.join(hot, is_hot, "left_semi"))
+    hot_part = left.join(hot, is_hot, "left_semi").join(hot_right, keys, how)
     return cold_part.unionByName(hot_part)

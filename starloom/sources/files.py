@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def read_parquet_if_present(spark: SparkSession, path: str, schema: StructType,
+def read_parquet_if_present(spark: SparkSession, path: str, schema: StructType | None,
                             base_path: str | None = None) -> DataFrame | None:
-    """The Parquet data at ``path`` (a folder or glob) with ``schema``, or
-    None when nothing exists there yet."""
-    reader = spark.read.schema(schema)
+    """The Parquet data at ``path`` (a folder or glob) with ``schema`` (None: as
+    stored), or None when nothing exists there yet."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
     if base_path:
         reader = reader.option("basePath", base_path)
     try:

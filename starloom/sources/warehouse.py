@@ -16,12 +16,15 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections import defaultdict
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from starloom.schemas import WAREHOUSE_KEYS, WAREHOUSE_SCHEMAS
+from starloom.schemas import LEGACY_FACT_COLUMNS, WAREHOUSE_KEYS, WAREHOUSE_SCHEMAS
+from starloom.sources.extracts import MissingColumnError
 from starloom.sources.files import read_parquet_if_present
 
 LOADS = "_loads"
@@ -31,6 +34,10 @@ LOADS_SCHEMA = StructType([
 ])
 
 
+# Column names of each published load's fact, which never change.
+_FACT_COLUMNS: dict[str, list[str]] = {}
+
+
 def new_load_id() -> str:
     """A fresh, time-ordered load id."""
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
@@ -55,15 +62,50 @@ class Warehouse:
 
     def table(self, name: str, loads: list[str] | None = None) -> DataFrame:
         """A warehouse table as readers see it: rows of published loads only,
-        with its fixed schema."""
+        with its fixed schema. Facts stored under legacy column names come
+        back under the canonical ones."""
         schema = WAREHOUSE_SCHEMAS[name]
         loads = self.published_loads() if loads is None else loads
+        layouts = self._fact_layouts(loads) if name == "fact_order_items" else {(): loads}
+        parts = [self._rows(name, renamed, ids) for renamed, ids in layouts.items() if ids]
+        parts = [p for p in parts if p is not None]
+        return reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], schema)
+
+    def _rows(self, name: str, renamed: tuple[str, ...], loads: list[str]) -> DataFrame | None:
+        """Rows of some loads, which store the columns in ``renamed`` under those legacy names."""
         path = self._path(name)
-        full = StructType(schema.fields + [StructField("load_id", StringType())])
-        df = read_parquet_if_present(self.spark, path, full, base_path=path) if loads else None
+        stored_as = {LEGACY_FACT_COLUMNS[old]: old for old in renamed}
+        fields = [StructField(stored_as.get(f.name, f.name), f.dataType)
+                  for f in WAREHOUSE_SCHEMAS[name].fields]
+        df = read_parquet_if_present(self.spark, path, StructType(
+            [*fields, StructField("load_id", StringType())]), base_path=path)
         if df is None:
-            return self.spark.createDataFrame([], schema)
-        return df.filter(F.col("load_id").isin(loads)).drop("load_id")
+            return None
+        return (df.filter(F.col("load_id").isin(loads)).drop("load_id")
+                .withColumnsRenamed({old: new for new, old in stored_as.items()}))
+
+    def _fact_layouts(self, loads: list[str]) -> dict[tuple[str, ...], list[str]]:
+        """Loads that hold fact rows, by the legacy column names they store.
+
+        A canonical name wins over its legacy one; a load with neither is an error.
+        """
+        layouts: dict[tuple[str, ...], list[str]] = defaultdict(list)
+        for load_id in loads:
+            path = f"{self._path('fact_order_items')}/load_id={load_id}"
+            if path not in _FACT_COLUMNS:
+                stored = read_parquet_if_present(self.spark, path, None)
+                if stored is None:  # a load of other tables
+                    continue
+                _FACT_COLUMNS[path] = stored.columns
+            found = _FACT_COLUMNS[path]
+            renamed = tuple(old for old, new in LEGACY_FACT_COLUMNS.items()
+                            if old in found and new not in found)
+            known = {*found, *(LEGACY_FACT_COLUMNS[old] for old in renamed)}
+            missing = [c for c in WAREHOUSE_SCHEMAS["fact_order_items"].names if c not in known]
+            if missing:
+                raise MissingColumnError(f"{path} lacks columns {missing}")
+            layouts[renamed].append(load_id)
+        return layouts
 
     def write_rows(self, name: str, rows: DataFrame, load_id: str) -> None:
         """Write one attempt's new rows of a table (invisible until published).
