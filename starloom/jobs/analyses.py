@@ -9,8 +9,8 @@ from starloom.functions.cleaning import month_start
 from starloom.jobs.common import extracts, fact, materialise
 from starloom.operators import approx, rollups
 from starloom.plans import analytics as a
-from starloom.plans import arrivals, baskets, geo, quality, star
-from starloom.session import fresh_folder
+from starloom.plans import arrivals, baskets, follow_up, geo, quality, star
+from starloom.session import fresh_folder, shared_root
 
 
 def _stored_fact(spark, source_dir):
@@ -231,3 +231,17 @@ def cohort_retention_by_state(spark: SparkSession, source_dir: str) -> DataFrame
     raw = extracts(spark, source_dir)
     return a.cohort_retention_by_state(_person_orders(spark, source_dir),
                                        star.dim_customers(raw["customers"]))
+
+
+def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = extracts(spark, source_dir)
+    return follow_up.payment_reconciliation(star.order_lines(raw["lines"]), raw["payments"])
+
+
+def orders_in_transit_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return follow_up.orders_in_transit_by_day(_orders_dim(spark, source_dir))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    shared_root(spark)
+    return baskets.products_bought_together(star.order_lines(extracts(spark, source_dir)["lines"]))

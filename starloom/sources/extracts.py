@@ -7,14 +7,17 @@ format; headed CSV exports are read through :func:`read_headed_csv`.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from starloom.schemas import RAW_SCHEMAS, RAW_TABLE_NAMES
+from starloom.session import fresh_folder
 
 
 # Column names seen per table path in this process; reading them infers the
@@ -46,39 +49,63 @@ def read_parquet_table(spark: SparkSession, path: str, schema: StructType) -> Da
     return spark.read.schema(schema).parquet(path)
 
 
-def read_headed_csv(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    *,
-    multiline: bool = True,
-    mode: str = "FAILFAST",
-) -> DataFrame:
-    """Read headed CSV, binding columns by header name.
-
-    Every field is read as text; columns absent from ``schema`` are ignored
-    and a missing one is an error, and so are malformed records and files whose
-    columns stand in another order than the first file's. Quoted fields may hold commas, doubled
-    quotes and line breaks when ``multiline`` is on (such files are read whole
-    per file, so write large exports as many files). Non-text columns of
-    ``schema`` are cast from the text.
+def _file_path() -> Column:
+    """Path of a row's file as stored; Spark reports it URL-encoded, but for '+'."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
+def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The CSV files below ``path``, grouped by their header line. Only one row
+    per file reaches the driver, which lists the files for any read anyway."""
+    lines = spark.read.option("recursiveFileLookup", True).text(path).select(
+        "value", _file_path().alias("file"),
+        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("n"))
+    heads = lines.filter(F.col("block") == 0).groupBy("file").agg(F.min_by("value", "n").alias("header"))
+    files: dict[str, list[str]] = {}
+    for row in heads.orderBy("file").toLocalIterator():
+        files.setdefault(row.header.removeprefix("\ufeff"), []).append(row.file)
+    return files
+
+
+def read_headed_csv(spark: SparkSession, path: str, schema: StructType, *,
+                    multiline: bool = True) -> DataFrame:
+    """Read a headed CSV file, or all those below a folder, by header name.
+
+    Each file is bound by its own header, so files may differ in column order
+    and hold further columns. A missing column is an error, and so is a record
+    with more or fewer fields than its header. An empty field is NULL; white
+    space is kept. Quoted fields may hold commas, doubled quotes and, when
+    ``multiline`` is on, line breaks; such files are read by one task each, so
+    write large exports as many files. Non-text columns are cast from the text.
+
+    Where no file has a ``row_no`` that ``schema`` asks for, the place of the
+    record stands in: file path, then place in the file. It orders records like
+    a line number does, however the files are split over tasks.
     """
-    reader = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("enforceSchema", False)
-        .option("multiLine", multiline)
-        .option("escape", '"')
-        .option("quote", '"')
-        .option("mode", mode)
-        .option("encoding", "UTF-8")
-    )
-    names = reader.csv(path).columns
-    raw = reader.schema(StructType([StructField(n, StringType()) for n in names])).csv(path)
-    _check_columns(raw.columns, schema, path)
-    return raw.select(
-        [F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields]
-    )
+    files = _files_by_header(spark, path)
+    if not files:
+        raise FileNotFoundError(f"no headed CSV file at {path}")
+    names_of = {header: next(csv.reader([header])) for header in files}
+    by_place = "row_no" in schema.names and not any("row_no" in names for names in names_of.values())
+    wanted = StructType([f for f in schema.fields if not (by_place and f.name == "row_no")])
+    parts = []
+    for header, names in names_of.items():
+        _check_columns(names, wanted, files[header][0])
+        # Fields are bound by place in this header; pruning would hide records of another length.
+        records = (
+            spark.read.schema(StructType([StructField(f"_{i}", StringType()) for i in range(len(names))]))
+            .option("header", True).option("multiLine", multiline).option("encoding", "UTF-8")
+            .option("quote", '"').option("escape", '"').option("mode", "FAILFAST")
+            .option("columnPruning", False).csv(files[header])
+        )
+        columns = [F.nullif(F.col(f"_{names.index(f.name)}"), F.lit("")).cast(f.dataType).alias(f.name)
+                   for f in wanted.fields]
+        if by_place:
+            columns.append(F.struct(
+                _file_path().alias("file"), F.col("_metadata.file_block_start").alias("block"),
+                F.monotonically_increasing_id().alias("n")).alias("row_no"))
+        parts.append(records.select(columns))
+    return reduce(DataFrame.unionByName, parts).select(schema.names)
 
 
 @dataclass(frozen=True)
@@ -112,16 +139,25 @@ class RawExtracts:
         root: str,
         names: Mapping[str, str] | None = None,
         kinds: tuple[str, ...] | None = None,
-        multiline_kinds: tuple[str, ...] = ("reviews",),
+        single_line_kinds: tuple[str, ...] = (),
     ) -> "RawExtracts":
-        """Open headed CSV extracts stored as ``<root>/<name>.csv`` (a file or
-        a folder of part files), binding columns by header name. Kinds whose
-        text may span lines are read in multi-line mode."""
+        """Read headed CSV extracts stored as ``<root>/<name>.csv`` (a file or a
+        folder of files), with or without line numbers.
+
+        Each table is parsed once and kept as Parquet in the session's shared
+        folder, since loads read some tables several times. Name the kinds whose
+        fields never hold line breaks in ``single_line_kinds``: large files of
+        these are then read by many tasks.
+        """
         names = {**RAW_TABLE_NAMES, **(names or {})}
-        kinds = kinds or tuple(RAW_SCHEMAS)
-        return cls({k: read_headed_csv(spark, f"{root.rstrip('/')}/{names[k]}.csv",
-                                       RAW_SCHEMAS[k], multiline=k in multiline_kinds)
-                    for k in kinds})
+        tables = {}
+        for kind in kinds or tuple(RAW_SCHEMAS):
+            parsed = read_headed_csv(spark, f"{root.rstrip('/')}/{names[kind]}.csv", RAW_SCHEMAS[kind],
+                                     multiline=kind not in single_line_kinds)
+            path = fresh_folder(spark, f"extract-{kind}")
+            parsed.write.parquet(path)
+            tables[kind] = spark.read.schema(parsed.schema).parquet(path)
+        return cls(tables)
 
     def __getitem__(self, kind: str) -> DataFrame:
         t = self.tables[kind]

@@ -10,7 +10,7 @@ from starloom.jobs import analyses as j
 from starloom.jobs.common import fact
 from starloom.plans.star import DIM_CUSTOMERS_SQL
 from starloom.plans import analytics as a
-from starloom.plans import arrivals, baskets, geo, quality
+from starloom.plans import arrivals, baskets, follow_up, geo, quality
 from tests.conftest import data_dir
 from tests.frames import assert_same_rows
 
@@ -48,6 +48,9 @@ CASES = [
     (j.review_response_time, arrivals.REVIEW_RESPONSE_TIME_SQL, False),
     (j.zip_centroids, geo.ZIP_CENTROIDS_SQL, False),
     (j.freight_by_distance, geo.FREIGHT_BY_DISTANCE_SQL, False),
+    (j.payment_reconciliation, follow_up.PAYMENT_RECONCILIATION_SQL, False),
+    (j.orders_in_transit_by_day, follow_up.ORDERS_IN_TRANSIT_BY_DAY_SQL, False),
+    (j.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL, False),
     (j.product_copurchase_components, baskets.PRODUCT_COPURCHASE_COMPONENTS_SQL, False),
 ]
 
