@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import exact_dedup, html_text, mixing, near_dedup, pieces, quality, repeated_text, token_files, topk
+from starloom.llm import (exact_dedup, html_text, mixing, near_dedup, packing, pieces, quality, repeated_text, token_files,
+                          topk)
 from starloom.session import fresh_folder
 
 
@@ -59,3 +60,11 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the passages of 200 bytes that occur again."""
     return repeated_text.remove_repeated_text(_table(spark, folder, "documents"), texts=False)
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token sequences of 2048 ids, read them back and say where each piece lies."""
+    target = fresh_folder(spark, "packed-sequences")
+    packing.write(_table(spark, folder, "documents"), target, token_files.tokenizer_definition("word_bpe_49k.json"), end_id=0)
+    return packing.read_pieces(spark, target).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
