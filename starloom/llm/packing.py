@@ -2,15 +2,15 @@
 
 How to pack depends only on how many pieces there are of each length, at most
 as many numbers as a sequence has tokens. From these counts alone a plan is
-made: lengths whose sum with one, two or three others fills a sequence exactly
-are used up first, the rest goes by best fit. The plan says which pieces of a
+made: lengths whose sum with one, two or three others fills a sequence, or what
+is left of one, exactly are used up first; the rest goes by best fit. The plan says which pieces of a
 length, by their running number, go where, so pieces find their places without
 being compared with each other.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -55,23 +55,38 @@ class _ExactSums:
         return (first, *rest) if first * parts >= total else None
 
 
+def _full_sequence(sums: _ExactSums, length: int, capacity: int) -> list[int] | None:
+    """Lengths that fill a sequence exactly, the given one first.
+
+    Where up to three others can't do it, the longest that fits is added and
+    the remaining gap is tried.
+    """
+    chosen, gap, longest = [length], capacity - length, length
+    while gap:
+        for parts in range(1, min(3, gap) + 1):
+            others = sums.find(gap, parts)
+            if others and all((*chosen, *others).count(x) <= sums.left[x] for x in others):
+                return [*chosen, *others]
+        longest = min(longest, gap)
+        while longest and sums.left[longest] <= chosen.count(longest):
+            longest -= 1
+        if not longest:
+            return None
+        chosen.append(longest)
+        gap -= longest
+    return chosen
+
+
 def _fill_exactly(left: list[int], capacity: int) -> Iterator[tuple[Pattern, int]]:
     """Takes combinations that fill a sequence from the lengths left, each as often as they last."""
     sums = _ExactSums(left)
-    if left[capacity]:
-        yield ((capacity, 1),), left[capacity]
-        left[capacity] = 0
-    for length in range(capacity - 1, 0, -1):
-        for parts in (1, 2, 3):
-            while left[length]:
-                others = sums.find(capacity - length, parts) if capacity - length >= parts else None
-                lengths = (length, *(others or ()))
-                times = min(left[x] // lengths.count(x) for x in lengths)
-                if others is None or not times:
-                    break
-                for x in lengths:
-                    left[x] -= times
-                yield tuple((x, 1) for x in lengths), times
+    for length in range(capacity, 0, -1):
+        while left[length] and (chosen := _full_sequence(sums, length, capacity)):
+            uses = Counter(chosen)
+            times = min(left[x] // n for x, n in uses.items())
+            for x, n in uses.items():
+                left[x] -= times * n
+            yield tuple(uses.items()), times
 
 
 def _fit_best(left: list[int], capacity: int) -> Iterator[tuple[Pattern, int]]:
