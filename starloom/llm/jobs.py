@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import (exact_dedup, html_text, mixing, near_dedup, packing, pieces, quality, repeated_text, token_files,
-                          topk)
+from starloom.llm import (exact_dedup, html_text, mixing, near_dedup, packing, phrases, pieces, quality, repeated_text,
+                          token_files, topk)
 from starloom.session import fresh_folder
 
 
@@ -68,3 +68,8 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     packing.write(_table(spark, folder, "documents"), target, token_files.tokenizer_definition("word_bpe_49k.json"), end_id=0)
     return packing.read_pieces(spark, target).select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def fixed_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words hold together best."""
+    return phrases.collocations(_table(spark, folder, "documents"))
