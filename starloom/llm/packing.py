@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from starloom.llm.storage import stored
 from starloom.llm.token_files import WordEncoder
@@ -138,21 +139,22 @@ class _Places:
                                offset=self.offset[row] + nth % self.times[row] * length)
 
 
-def _cut(docs: DataFrame, definition: str, end_id: int, capacity: int) -> DataFrame:
-    """Pieces of at most `capacity` ids, numbered by length within each partition."""
-    end = np.array([end_id], dtype="<u4").tobytes()
+def _cut(docs: DataFrame, definition: str, end_id: int, capacity: int, width: int) -> DataFrame:
+    """Pieces of at most `capacity` ids of `width` bytes, numbered by length within each partition."""
+    kind = f"<u{width}"
+    end = np.array([end_id], dtype=kind).tobytes()
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, part = WordEncoder(definition), TaskContext.get().partitionId()
+        encoder, part = WordEncoder(definition, kind), TaskContext.get().partitionId()
         seen: dict[int, int] = defaultdict(int)
         for frame in frames:
             rows = []
             for doc_id, text in zip(frame["doc_id"].astype("Int64"), frame["text"], strict=True):
                 ids = encoder.encode(text or "") + end
-                for piece, first in enumerate(range(0, len(ids), 4 * capacity)):
-                    held = ids[first : first + 4 * capacity]
-                    length = len(held) // 4
-                    rows.append((doc_id, piece, first // 4, length, part, seen[length], held))
+                for piece, first in enumerate(range(0, len(ids), width * capacity)):
+                    held = ids[first : first + width * capacity]
+                    length = len(held) // width
+                    rows.append((doc_id, piece, first // width, length, part, seen[length], held))
                     seen[length] += 1
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "part", "rank", "ids"]).astype(
                 {"doc_id": "Int64"})
@@ -171,11 +173,13 @@ def write(docs: DataFrame, folder: str, definition: str, end_id: int, capacity:
     are documents of their own. A document is encoded as a whole, so its ids
     must fit a task's memory. An empty table gives no sequences.
 
-    Each row is a sequence: sequence_id, ids (little-endian unsigned 32-bit
-    integers) and pieces (offset, doc_id, piece, start, length) in order.
+    Each row is a sequence: sequence_id, width (bytes of an id, 2 where the
+    vocabulary allows and 4 elsewhere), ids (little-endian unsigned integers)
+    and pieces (offset, doc_id, piece, start, length) in order.
     """
+    width = 2 if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 1 << 16 else 4
     # Written once: the numbers given to pieces then hold, whichever tasks are run again.
-    pieces = stored(_cut(docs, definition, end_id, capacity), "token-pieces")
+    pieces = stored(_cut(docs, definition, end_id, capacity, width), "token-pieces")
     counts = stored(pieces.groupBy("part", "length").agg(F.count("*").alias("n")), "piece-counts")
     lengths = counts.groupBy("length").agg(F.sum("n").alias("n")).collect()  # at most one row per token of a sequence
     places = _Places(plan({row["length"]: row["n"] for row in lengths}, capacity))
@@ -190,12 +194,21 @@ def write(docs: DataFrame, folder: str, definition: str, end_id: int, capacity:
     held = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "piece", "start", "length", "ids")))
     ids = F.aggregate("held", F.lit(b""), lambda all_ids, one: F.concat(all_ids, one["ids"]))
     (placed.groupBy("sequence_id").agg(held.alias("held"))
-     .select("sequence_id", ids.alias("ids"), F.transform("held", lambda one: one.dropFields("ids")).alias("pieces"))
+     .select("sequence_id", F.lit(width).alias("width"), ids.alias("ids"), F.transform("held", lambda one: one.dropFields("ids")).alias("pieces"))
      .write.option("compression", "zstd").parquet(folder))
 
 
+def _widened(ids: pd.Series) -> pd.Series:
+    return ids.map(lambda held: np.frombuffer(held, dtype="<u2").astype("<u4").tobytes())
+
+
 def read_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Pieces in the sequences of a folder: doc_id, piece, start, length, their ids, sequence_id and offset."""
+    """Pieces in the sequences of a folder: doc_id, piece, start, length, their ids, sequence_id and offset.
+
+    ids are little-endian unsigned 32-bit integers.
+    """
+    sequences = spark.read.parquet(folder)
+    wide = F.when(F.col("width") == 2, F.pandas_udf(_widened, "binary")("ids")).otherwise(F.col("ids"))
     ids = F.substring("ids", (F.col("one.offset") * 4 + 1).cast("int"), (F.col("one.length") * 4).cast("int"))
-    return (spark.read.parquet(folder).select("sequence_id", "ids", F.explode("pieces").alias("one"))
+    return (sequences.select("sequence_id", wide.alias("ids"), "pieces").select("sequence_id", "ids", F.explode("pieces").alias("one"))
             .select("one.doc_id", "one.piece", "one.start", "one.length", ids.alias("ids"), "sequence_id", "one.offset"))
