@@ -112,7 +112,7 @@ def _grouped_anchors(blocks: DataFrame, width: int) -> DataFrame:
     def take(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for row in frame.itertuples():
-                at = np.asarray(row.anchors)
+                at = np.asarray(row.anchors, dtype=np.int64)
                 vectors = np.frombuffer(row.vectors, dtype="<f8").reshape(-1, width)
                 yield pd.DataFrame({"anchor": row.block * BLOCK_ROWS + at, "part": row.part, "label": row.label,
                                     "anchor_id": np.frombuffer(row.ids, dtype="<i8")[at],
