@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.cleaning import month_start
-from starloom.jobs.common import extracts, fact, materialise
+from starloom.jobs.common import extracts, fact
 from starloom.operators import approx, rollups
 from starloom.plans import analytics as a
 from starloom.plans import arrivals, baskets, follow_up, geo, quality, star
 from starloom.session import fresh_folder, shared_root
+from starloom.sources.files import write_once
 
 
-def _stored_fact(spark, source_dir):
+def _stored_fact(spark, source_dir, *columns):
     # Written once to the shared folder: these analyses read the fact twice
     # (a sample to find hot keys, then the join), so it is not rebuilt.
-    return materialise(spark, fact(spark, source_dir))
+    return write_once(fact(spark, source_dir, *columns), "fact")
 
 
 def _orders_dim(spark, source_dir):
@@ -31,19 +32,22 @@ def _person_orders(spark, source_dir):
 
 
 def revenue_once_per_order(spark: SparkSession, source_dir: str) -> DataFrame:
-    return a.revenue_once_per_order(fact(spark, source_dir))
+    return a.revenue_once_per_order(fact(spark, source_dir, "order_id", "payment_value"))
 
 
 def monthly_revenue_by_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
-    return a.monthly_revenue_by_purchase(fact(spark, source_dir), _orders_dim(spark, source_dir))
+    lines = fact(spark, source_dir, "order_id", "payment_value")
+    return a.monthly_revenue_by_purchase(lines, _orders_dim(spark, source_dir))
 
 
 def average_order_value_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return a.average_order_value_by_month(fact(spark, source_dir), _orders_dim(spark, source_dir))
+    lines = fact(spark, source_dir, "order_id", "payment_value")
+    return a.average_order_value_by_month(lines, _orders_dim(spark, source_dir))
 
 
 def running_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return a.running_monthly_revenue(fact(spark, source_dir), _orders_dim(spark, source_dir))
+    lines = fact(spark, source_dir, "order_id", "payment_value")
+    return a.running_monthly_revenue(lines, _orders_dim(spark, source_dir))
 
 
 def order_status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -64,7 +68,8 @@ def delivery_performance_by_state(spark: SparkSession, source_dir: str) -> DataF
 
 
 def seller_late_shipments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return a.seller_late_shipments(_stored_fact(spark, source_dir), _orders_dim(spark, source_dir))
+    lines = _stored_fact(spark, source_dir, "order_id", "seller_id", "shipping_limit_date")
+    return a.seller_late_shipments(lines, _orders_dim(spark, source_dir))
 
 
 def review_score_by_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -88,28 +93,30 @@ def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
-    return a.basket_size_distribution(fact(spark, source_dir))
+    return a.basket_size_distribution(fact(spark, source_dir, "order_id"))
 
 
 def seller_item_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return a.seller_item_revenue(fact(spark, source_dir))
+    lines = fact(spark, source_dir, "order_id", "seller_id", "price", "freight_value")
+    return a.seller_item_revenue(lines)
 
 
 def freight_share_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = extracts(spark, source_dir)
-    return a.freight_share_by_category(star.fact_from(raw),
+    return a.freight_share_by_category(fact(spark, source_dir, "product_id", "price", "freight_value"),
                                        star.dim_products(raw["products"], raw["categories"]))
 
 
 def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = extracts(spark, source_dir)
-    return a.top_products_per_category(star.fact_from(raw),
+    return a.top_products_per_category(fact(spark, source_dir, "product_id", "price"),
                                        star.dim_products(raw["products"], raw["categories"]))
 
 
 def state_to_state_freight(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = extracts(spark, source_dir)
-    return a.state_to_state_freight(_stored_fact(spark, source_dir), star.dim_sellers(raw["sellers"]),
+    lines = _stored_fact(spark, source_dir, "seller_id", "customer_id", "freight_value")
+    return a.state_to_state_freight(lines, star.dim_sellers(raw["sellers"]),
                                     star.dim_customers(raw["customers"]))
 
 
@@ -126,7 +133,8 @@ def rejected_rows_quarantine(spark: SparkSession, source_dir: str,
 
 
 def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.orphan_references(_stored_fact(spark, source_dir), _all_dims(spark, source_dir))
+    lines = _stored_fact(spark, source_dir, "order_id", "order_item_id", "product_id", "seller_id", "customer_id")
+    return quality.orphan_references(lines, _all_dims(spark, source_dir))
 
 
 def _all_dims(spark, source_dir):
@@ -137,7 +145,7 @@ def _all_dims(spark, source_dir):
 def category_translation_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = extracts(spark, source_dir)
     return quality.category_translation_gaps(raw["products"], raw["categories"],
-                                             star.fact_from(raw))
+                                             fact(spark, source_dir, "product_id"))
 
 
 def late_order_arrivals(spark: SparkSession, source_dir: str,
@@ -160,7 +168,8 @@ def zip_centroids(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def freight_by_distance(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = extracts(spark, source_dir)
-    return geo.freight_by_distance(_stored_fact(spark, source_dir), star.dim_sellers(raw["sellers"]),
+    lines = _stored_fact(spark, source_dir, "seller_id", "customer_id", "freight_value")
+    return geo.freight_by_distance(lines, star.dim_sellers(raw["sellers"]),
                                    star.dim_customers(raw["customers"]),
                                    geo.zip_centroids(raw["geolocation"]))
 
@@ -172,11 +181,11 @@ def customer_geo_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def product_copurchase_components(spark: SparkSession, source_dir: str) -> DataFrame:
-    return baskets.product_copurchase_components(fact(spark, source_dir))
+    return baskets.product_copurchase_components(fact(spark, source_dir, "order_id", "product_id"))
 
 
 def approx_distinct_orders_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    f = fact(spark, source_dir)
+    f = fact(spark, source_dir, "shipping_limit_date", "order_id")
     return f.groupBy(month_start("shipping_limit_date").alias("month")).agg(
         approx.approx_distinct("order_id").alias("orders_estimate"))
 
@@ -194,24 +203,27 @@ def approx_order_value_percentiles(spark: SparkSession, source_dir: str) -> Data
 
 
 def approx_top_sellers_by_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    hitters = approx.heavy_hitters(fact(spark, source_dir), "seller_id", 0.01)
+    hitters = approx.heavy_hitters(fact(spark, source_dir, "seller_id"), "seller_id", 0.01)
     return hitters.select("seller_id", F.col("n").cast("double").alias("lines_estimate"))
 
 
 def seller_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
-    return a.seller_scorecard(_stored_fact(spark, source_dir), _orders_dim(spark, source_dir))
+    lines = _stored_fact(spark, source_dir, "order_id", "seller_id", "shipping_limit_date", "price", "review_score")
+    return a.seller_scorecard(lines, _orders_dim(spark, source_dir))
 
 
 def category_monthly_item_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = extracts(spark, source_dir)
+    lines = fact(spark, source_dir, "order_id", "product_id", "price")
     return a.category_monthly_item_revenue(
-        star.fact_from(raw), star.dim_products(raw["products"], raw["categories"]),
+        lines, star.dim_products(raw["products"], raw["categories"]),
         star.dim_orders_context(raw["orders"]))
 
 
 def delivery_days_by_route(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = extracts(spark, source_dir)
-    return a.delivery_days_by_route(_stored_fact(spark, source_dir),
+    lines = _stored_fact(spark, source_dir, "order_id", "seller_id", "customer_id")
+    return a.delivery_days_by_route(lines,
                                     star.dim_orders_context(raw["orders"]),
                                     star.dim_sellers(raw["sellers"]),
                                     star.dim_customers(raw["customers"]))
@@ -219,7 +231,7 @@ def delivery_days_by_route(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def category_review_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = extracts(spark, source_dir)
-    return a.category_review_scores(star.fact_from(raw),
+    return a.category_review_scores(fact(spark, source_dir, "order_id", "product_id", "review_score"),
                                     star.dim_products(raw["products"], raw["categories"]))
 
 

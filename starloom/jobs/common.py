@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans import star
-from starloom.session import shared_root
 from starloom.sources.extracts import RawExtracts
 
 
@@ -13,12 +12,6 @@ def extracts(spark: SparkSession, source_dir: str) -> RawExtracts:
     return RawExtracts.read(spark, source_dir)
 
 
-def fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star.fact_from(extracts(spark, source_dir))
-
-
-def materialise(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and cut its lineage,
-    for results that several later steps read."""
-    shared_root(spark)
-    return df.checkpoint(eager=True)
+def fact(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
+    """The order-item fact, or just some columns of it."""
+    return star.fact_from(extracts(spark, source_dir), columns)

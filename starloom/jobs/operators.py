@@ -104,7 +104,7 @@ def round_half_even_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def month_bucket(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each fact line with the month of its shipping deadline."""
-    return fact(spark, source_dir).select(
+    return fact(spark, source_dir, "order_id", "order_item_id", "shipping_limit_date").select(
         "order_id", "order_item_id", month_start("shipping_limit_date").alias("month"))
 
 
@@ -121,29 +121,23 @@ def _products_and_lookup(spark, source_dir):
 
 def attach_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each line with its order's customer; orphan lines keep NULL."""
-    raw = extracts(spark, source_dir)
-    return star.order_lines(raw["lines"]).select("order_id", "order_item_id") \
-        .join(star.order_customers(raw["orders"]), "order_id", "left")
+    return fact(spark, source_dir, "order_id", "order_item_id", "customer_id")
 
 
 def attach_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each line with its order's payment rollup."""
-    raw = extracts(spark, source_dir)
-    return star.order_lines(raw["lines"]).select("order_id", "order_item_id") \
-        .join(rollups.payments_rollup(raw["payments"]), "order_id", "left")
+    return fact(spark, source_dir, "order_id", "order_item_id", *star.CONTEXT_COLUMNS["payments"])
 
 
 def attach_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each line with its order's rounded review score."""
-    raw = extracts(spark, source_dir)
-    return star.order_lines(raw["lines"]).select("order_id", "order_item_id") \
-        .join(rollups.reviews_rollup(raw["reviews"]), "order_id", "left")
+    return fact(spark, source_dir, "order_id", "order_item_id", "review_score")
 
 
 def star_join(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact lines joined to their product rows; unmatched lines drop out."""
     raw = extracts(spark, source_dir)
-    return star.fact_from(raw).select("order_id", "order_item_id", "product_id") \
+    return star.fact_from(raw, ("order_id", "order_item_id", "product_id")) \
         .join(star.dim_products(raw["products"], raw["categories"])
               .select("product_id", "product_category_name"), "product_id") \
         .select("order_id", "order_item_id", "product_id", "product_category_name")
@@ -157,26 +151,26 @@ def first_non_null(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def global_aggregate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sum and mean of line prices over the whole fact."""
-    return fact(spark, source_dir).agg(
+    return fact(spark, source_dir, "price").agg(
         F.sum("price").cast("decimal(28,2)").alias("price_total"),
         F.try_divide(F.sum("price").cast("double"), F.count("price")).alias("price_mean"))
 
 
 def count_distinct(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact number of distinct products on fact lines."""
-    return fact(spark, source_dir).agg(F.count_distinct("product_id").alias("products"))
+    return fact(spark, source_dir, "product_id").agg(F.count_distinct("product_id").alias("products"))
 
 
 def grouped_aggregate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sum, mean and row count of line prices per rounded review score."""
-    return fact(spark, source_dir).groupBy("review_score").agg(
+    return fact(spark, source_dir, "review_score", "price").groupBy("review_score").agg(
         F.sum("price").cast("decimal(28,2)").alias("price_total"),
         F.try_divide(F.sum("price").cast("double"), F.count("price")).alias("price_mean"),
         F.count(F.lit(1)).alias("lines"))
 
 
 def _type_revenue(spark, source_dir):
-    return fact(spark, source_dir).groupBy("payment_type").agg(
+    return fact(spark, source_dir, "payment_type", "payment_value").groupBy("payment_type").agg(
         F.sum("payment_value").cast("decimal(28,2)").alias("revenue"))
 
 

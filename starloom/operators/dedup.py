@@ -23,21 +23,15 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: str = "row_no") -> Dat
     """One row per key: the row with the lowest ``order`` value.
 
     Rows that share a key and an ``order`` value must be identical copies
-    (re-sent records), so the choice is deterministic. Planned as a grouped
-    ``min_by`` so that Spark aggregates partially before the shuffle: a key
-    whose copies make up a large share of the input is collapsed on the map
-    side instead of landing whole on one reducer.
+    (re-sent records), so the choice is deterministic and all columns come
+    from the same record. Each column is a ``min_by`` of its own: columns that
+    nobody asks for are then not read. Spark aggregates partially before the
+    shuffle, so a key whose copies make up a large share of the input is
+    collapsed on the map side instead of landing whole on one reducer.
     """
-    keys = list(keys)
-    rest = [c for c in df.columns if c not in keys and c != order]
-    aggs = [F.min(order).alias(order)]
-    if rest:
-        packed = F.struct(*[F.col(c) for c in rest])
-        aggs.append(F.min_by(packed, F.col(order)).alias("_first"))
-    out = df.groupBy(*keys).agg(*aggs)
-    cols = [c for c in df.columns if c not in keys]
-    return out.select(*keys, *[F.col(c) if c == order else F.col(f"_first.{c}").alias(c)
-                                for c in cols])
+    rest = [c for c in df.columns if c not in keys]
+    firsts = [(F.min(c) if c == order else F.min_by(c, order)).alias(c) for c in rest]
+    return df.groupBy(*keys).agg(*firsts) if rest else df.select(*keys).distinct()
 
 
 def distinct_records(df: DataFrame) -> DataFrame:

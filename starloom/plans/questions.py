@@ -25,10 +25,6 @@ from starloom.schemas import LEGACY_FACT_COLUMNS
 REVENUE_TYPE = "decimal(28,2)"
 
 
-class QuestionFailed(RuntimeError):
-    """A question of the suite could not be answered."""
-
-
 def canonical_fact(fact: DataFrame) -> DataFrame:
     """Accept a stored fact whose columns carry legacy names.
 
@@ -223,18 +219,6 @@ def chart_rows(name: str, fact: DataFrame, dims: dict[str, DataFrame]) -> DataFr
     return as_chart_rows(build(fact, dims), key, measure)
 
 
-def dashboard(charts: tuple[str, ...], fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """The charts of one dashboard as one long table (chart, label, value).
-
-    Top-k charts are cut before the union; the bundle is unordered.
-    """
-    out = None
-    for name in charts:
-        part = chart_rows(name, fact, dims).select(F.lit(name).alias("chart"), "label", "value")
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
 # The eleven questions, in order, with their fixed texts.
 QUESTIONS = (
     ("total_revenue", "What is the total revenue?"),
@@ -251,37 +235,6 @@ QUESTIONS = (
 )
 
 
-def _answer(no: int, name: str, text: str, fact: DataFrame,
-            dims: dict[str, DataFrame]) -> DataFrame:
-    return chart_rows(name, fact, dims).select(
-        F.lit(no).cast("bigint").alias("question_no"), F.lit(text).alias("question"),
-        "label", "value")
-
-
-def question_suite(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Answer the eleven questions in order, all answers in one table.
-
-    All answers are computed in one job and materialised. If that job fails,
-    the questions are run one by one, in order, and the first failing one
-    stops the suite with an error naming it. ``fact`` should already be
-    materialised (for example checkpointed) so it is not rebuilt.
-    """
-    parts = [_answer(no, name, text, fact, dims)
-             for no, (name, text) in enumerate(QUESTIONS, start=1)]
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.unionByName(part)
-    try:
-        return union.checkpoint(eager=True)
-    except Exception as suite_error:  # find and name the first failing question
-        for no, (name, _text) in enumerate(QUESTIONS, start=1):
-            try:
-                parts[no - 1].checkpoint(eager=True)
-            except Exception as exc:
-                raise QuestionFailed(f"question {no} ({name}) failed: {exc}") from exc
-        raise QuestionFailed(f"the question suite failed: {suite_error}") from suite_error
-
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for each report, over the raw tables.
 

@@ -9,6 +9,9 @@ aggregation keyed by ``order_id``) onto the de-duplicated lines.
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,9 +32,9 @@ from starloom.operators.rollups import (
     payments_rollup,
     reviews_rollup,
 )
-from starloom.operators.skew import join_splitting_hot_keys
 from starloom.schemas import WAREHOUSE_SCHEMAS
 from starloom.sources.extracts import RawExtracts
+from starloom.sources.files import write_once
 
 PRODUCT_MEASURES = (
     "product_name_lenght", "product_description_lenght", "product_photos_qty",
@@ -43,10 +46,10 @@ ORDER_DATES = (
 )
 
 
-def conform(df: DataFrame, table: str) -> DataFrame:
-    """Project ``df`` onto a warehouse table's columns, order and types."""
+def conform(df: DataFrame, table: str, names: Collection[str] = ()) -> DataFrame:
+    """Project ``df`` onto a warehouse table's columns (or those in ``names``), order and types."""
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name)
-                      for f in WAREHOUSE_SCHEMAS[table].fields])
+                      for f in WAREHOUSE_SCHEMAS[table].fields if not names or f.name in names])
 
 
 def dim_customers(customers: DataFrame) -> DataFrame:
@@ -133,63 +136,69 @@ def order_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def order_context(orders: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Per order id: its customer, payment rollup and rounded review score.
+#: The fact's order-grain columns by the raw table they come from.
+CONTEXT_COLUMNS = {
+    "orders": ("customer_id",),
+    "payments": ("payment_sequential", "payment_type", "payment_installments", "payment_value"),
+    "reviews": ("review_score",),
+}
+
 
-    One grouped aggregation over the union of the three raw inputs, so each
-    is shuffled once and the result is partitioned by order id. Equal to
-    joining ``order_customers``, ``payments_rollup`` and ``reviews_rollup``
-    on order id: an order without payment rows gets NULL payment values, one
-    whose payment values are all NULL gets 0.00.
+def order_context(raw: Mapping[str, DataFrame], columns: Collection[str]) -> DataFrame | None:
+    """Per order id, those of its customer, payment rollup and rounded review
+    score that ``columns`` names; None if it names none.
+
+    Only raw tables that hold one of the columns are read. One grouped
+    aggregation over their union shuffles each once. Equal to joining
+    ``order_customers``, ``payments_rollup`` and ``reviews_rollup`` on order
+    id: an order without payment rows gets NULL payment values, one whose
+    payment values are all NULL gets 0.00.
     """
-    none = F.lit(None)
-    o = drop_missing_keys(orders.select("order_id", "customer_id", "row_no"), ["order_id"]) \
-        .select("order_id", "row_no", F.lit("o").alias("_kind"),
-                present("customer_id").alias("customer_id"),
-                none.cast("bigint").alias("payment_sequential"),
-                none.cast("string").alias("payment_type"),
-                none.cast("bigint").alias("payment_installments"),
-                none.cast(MONEY_TYPE).alias("payment_value"), none.cast("double").alias("score"))
-    p = parse_payments(payments).select(
-        "order_id", "row_no", F.lit("p").alias("_kind"), none.cast("string").alias("customer_id"),
-        "payment_sequential", "payment_type", "payment_installments", "payment_value",
-        none.cast("double").alias("score"))
-    r = parse_reviews(reviews).select(
-        "order_id", "row_no", F.lit("r").alias("_kind"), none.cast("string").alias("customer_id"),
-        none.cast("bigint").alias("payment_sequential"), none.cast("string").alias("payment_type"),
-        none.cast("bigint").alias("payment_installments"), none.cast(MONEY_TYPE).alias("payment_value"),
-        "score")
-    kind = F.col("_kind")
-    paid_rows = F.count(F.when(kind == "p", 1))
-    return o.unionByName(p).unionByName(r).groupBy("order_id").agg(
-        F.min_by("customer_id", F.struct(kind != "o", F.col("row_no"))).alias("customer_id"),
-        F.max("payment_sequential").alias("payment_sequential"),
-        first_present("payment_type").alias("payment_type"),
-        F.max("payment_installments").alias("payment_installments"),
-        F.when(paid_rows > 0, F.coalesce(F.sum("payment_value"), F.lit(0).cast(MONEY_TYPE)))
-        .cast(MONEY_TYPE).alias("payment_value"),
-        round_half_even(F.avg("score")).alias("review_score"),
-    )
+    def parsed_orders() -> DataFrame:
+        known = drop_missing_keys(raw["orders"].select("order_id", "customer_id", "row_no"), ["order_id"])
+        return known.select("order_id", F.col("row_no").alias("order_row"), present("customer_id").alias("customer_id"))
+
+    parsed = {
+        "orders": parsed_orders,
+        "payments": lambda: parse_payments(raw["payments"]).select(
+            "*", F.lit(True).alias("paid")).withColumnRenamed("row_no", "payment_row"),
+        "reviews": lambda: parse_reviews(raw["reviews"]).drop("row_no"),
+    }
+    found = {
+        "customer_id": lambda: F.min_by("customer_id", "order_row"),
+        "payment_sequential": lambda: F.max("payment_sequential"),
+        "payment_type": lambda: first_present("payment_type", "payment_row"),
+        "payment_installments": lambda: F.max("payment_installments"),
+        "payment_value": lambda: F.when(F.count("paid") > 0, F.coalesce(
+            F.sum("payment_value"), F.lit(0).cast(MONEY_TYPE))).cast(MONEY_TYPE),
+        "review_score": lambda: round_half_even(F.avg("score")),
+    }
+    inputs = [parsed[table]() for table, held in CONTEXT_COLUMNS.items() if set(held) & set(columns)]
+    if not inputs:
+        return None
+    rows = reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), inputs)
+    return rows.groupBy("order_id").agg(*(value().alias(c) for c, value in found.items() if c in columns))
 
 
-def fact_order_items(
-    lines: DataFrame, orders: DataFrame, payments: DataFrame, reviews: DataFrame
-) -> DataFrame:
-    """The order-item fact.
+def fact_from(raw: Mapping[str, DataFrame], columns: Collection[str] = (), keep_context: bool = True) -> DataFrame:
+    """The order-item fact of a set of raw extracts, or just some columns of it.
 
     Each line carries its order's customer, the order's payment rollup and its
     rounded review score; order-grain values repeat on every line of the
     order. No foreign key is checked, so orphan lines are kept with NULLs.
 
-    The order-grain values come from one aggregation (``order_context``);
-    the lines join it once, with any order holding a large share of the
-    lines split off and joined by broadcast.
+    Raw tables that none of ``columns`` comes from are not read, all others
+    once. The order context is stored before the join. Both sides of the join
+    then come straight from a shuffle, which lets adaptive execution split the
+    lines of an order that holds a large share of them. Small batches, whose
+    context isn't worth a file, may switch that off with ``keep_context``.
     """
-    # Hot orders are found in a sample of the raw lines, a cheap scan.
-    keyed = drop_missing_keys(lines.select("order_id"), ["order_id"])
-    fact = join_splitting_hot_keys(order_lines(lines), order_context(orders, payments, reviews),
-                                   "order_id", "left", sample_source=keyed)
-    return conform(fact, "fact_order_items")
+    names = [n for n in WAREHOUSE_SCHEMAS["fact_order_items"].names if not columns or n in columns]
+    lines = order_lines(raw["lines"])
+    context = order_context(raw, names)
+    if context is not None:
+        lines = lines.join(write_once(context, "order-context") if keep_context else context, "order_id", "left")
+    return conform(lines, "fact_order_items", names)
 
 
 def build_star(raw: RawExtracts) -> dict[str, DataFrame]:
@@ -203,11 +212,6 @@ def build_star(raw: RawExtracts) -> dict[str, DataFrame]:
     }
 
 
-def fact_from(raw: RawExtracts) -> DataFrame:
-    """The order-item fact of a set of raw extracts."""
-    return fact_order_items(raw["lines"], raw["orders"], raw["payments"], raw["reviews"])
-
-
 # Reference SQL (DuckDB dialect) stating what each build returns over the raw
 # tables registered as views under their file names. Tests compare the Spark
 # builds with it.

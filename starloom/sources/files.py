@@ -1,4 +1,4 @@
-"""Reading Parquet folders that may not exist yet."""
+"""Parquet folders: those that may not exist yet, and intermediate tables."""
 
 from __future__ import annotations
 
@@ -6,6 +6,19 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from starloom.session import fresh_folder
+
+
+def write_once(df: DataFrame, label: str) -> DataFrame:
+    """Store ``df`` under the session's shared folder and return the stored table.
+
+    For results that several steps read, or that a join should get straight
+    from files. Readers of the result read only the columns they need.
+    """
+    path = fresh_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
 
 def read_parquet_if_present(spark: SparkSession, path: str, schema: StructType | None,
                             base_path: str | None = None) -> DataFrame | None:

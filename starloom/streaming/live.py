@@ -328,9 +328,7 @@ class FactStores:
                        .distinct().collect()]
             current = {k: self.records[k].batches(buckets).drop(BATCH)
                        .join(touched, "order_id", "left_semi") for k in FACT_KINDS}
-            rows = star.fact_order_items(current["lines"], current["orders"],
-                                         current["payments"], current["reviews"])
-            self.fact.write(rows, batch_id)
+            self.fact.write(star.fact_from(current, keep_context=False), batch_id)
         finally:
             batch.unpersist()
 
