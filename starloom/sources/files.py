@@ -20,7 +20,7 @@ def write_once(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def read_parquet_if_present(spark: SparkSession, path: str, schema: StructType | None,
+def read_parquet_if_present(spark: SparkSession, path: str, schema: StructType | str | None,
                             base_path: str | None = None) -> DataFrame | None:
     """The Parquet data at ``path`` (a folder or glob) with ``schema`` (None: as
     stored), or None when nothing exists there yet."""

@@ -3,6 +3,8 @@
 Layout under the warehouse root::
 
     <table>/load_id=<id>/part-*.parquet   rows inserted by one load attempt
+    _keys/<table>/part-*.parquet          keys of all rows, in buckets by key hash
+    _layout/<table>/part-*.parquet        number of buckets, fixed by the first load
     _loads/part-*.parquet                 one row per published load id
 
 A load writes each table's new rows under its own ``load_id`` partition and
@@ -10,11 +12,15 @@ publishes the id last, as one small file. Readers only see partitions whose
 id is published, so an attempt that stops part-way shows nothing, and a rerun
 simply uses a new id: no cleanup by hand is ever needed. Partition pruning on
 ``load_id`` keeps the filter free. A single writer is assumed.
+
+A load compares its rows with the stored keys bucket by bucket: only the new
+rows are shuffled, however many keys there are.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 from collections import defaultdict
 from functools import reduce
@@ -28,6 +34,8 @@ from starloom.sources.extracts import MissingColumnError
 from starloom.sources.files import read_parquet_if_present
 
 LOADS = "_loads"
+KEYS = "_keys"
+LAYOUT = "_layout"
 LOADS_SCHEMA = StructType([
     StructField("load_id", StringType()),
     StructField("published_at", TimestampType()),
@@ -44,11 +52,17 @@ def new_load_id() -> str:
 
 
 class Warehouse:
-    """Reader and writer of one warehouse root."""
+    """Reader and writer of one warehouse root.
+
+    ``key_buckets`` is the number of buckets for the stored keys of tables that
+    hold none yet, by default the session's number of shuffle partitions.
+    Choose it for the size that the warehouse will grow to.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, key_buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.key_buckets = key_buckets
 
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -108,11 +122,44 @@ class Warehouse:
         return layouts
 
     def write_rows(self, name: str, rows: DataFrame, load_id: str) -> None:
-        """Write one attempt's new rows of a table (invisible until published).
+        """Write one attempt's new rows of a table and their keys (invisible until published).
 
         Every attempt has its own load id, so the folder is always new.
         """
-        rows.write.parquet(f"{self._path(name)}/load_id={load_id}")
+        path = f"{self._path(name)}/load_id={load_id}"
+        rows.write.parquet(path)
+        keys = self.spark.read.schema(self._key_schema(name)).parquet(path).withColumn("load_id", F.lit(load_id))
+        table, buckets = self._key_table(name)
+        keys.repartition(buckets, *WAREHOUSE_KEYS[name]).write.insertInto(table)
+
+    @staticmethod
+    def _key_schema(name: str) -> StructType:
+        return StructType([f for f in WAREHOUSE_SCHEMAS[name].fields if f.name in WAREHOUSE_KEYS[name]])
+
+    def _key_table(self, name: str) -> tuple[str, int]:
+        """The stored keys of a table, under a name in the session's catalog, and their number of buckets.
+
+        Spark reads and writes buckets by catalog name only; the files lie in the warehouse.
+        """
+        path, layout = self._path(f"{KEYS}/{name}"), self._path(f"{LAYOUT}/{name}")
+        known = read_parquet_if_present(self.spark, layout, "buckets int")
+        if known is None:
+            buckets = self.key_buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            self.spark.range(1, numPartitions=1).select(F.lit(buckets).alias("buckets")).write.parquet(layout)
+        else:
+            buckets = known.first()[0]
+        table = "stored_keys_" + hashlib.sha256(path.encode()).hexdigest()[:20]
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in self._key_schema(name).fields)
+        location = path.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}, load_id STRING) USING parquet "
+                       f"CLUSTERED BY ({', '.join(WAREHOUSE_KEYS[name])}) INTO {buckets} BUCKETS LOCATION '{location}'")
+        return table, buckets
+
+    def stored_keys(self, name: str, loads: list[str]) -> DataFrame:
+        """Keys of the rows that some loads inserted, read in buckets by key hash."""
+        table, _ = self._key_table(name)
+        self.spark.catalog.refreshTable(table)  # another session may have added files
+        return self.spark.table(table).filter(F.col("load_id").isin(loads)).drop("load_id")
 
     def publish(self, load_id: str) -> None:
         """Make a load's rows visible, all tables at once."""
@@ -123,6 +170,6 @@ class Warehouse:
     def new_rows(self, name: str, offered: DataFrame, loads: list[str]) -> DataFrame:
         """Rows of ``offered`` whose key is not stored yet (an anti-join on the
         key columns, so stored rows never change)."""
-        keys = list(WAREHOUSE_KEYS[name])
-        stored = self.table(name, loads).select(*keys)
-        return offered.join(stored, keys, "left_anti")
+        if not loads:
+            return offered
+        return offered.join(self.stored_keys(name, loads), list(WAREHOUSE_KEYS[name]), "left_anti")
