@@ -62,21 +62,23 @@ def orders_in_transit_by_day(dim_orders: DataFrame) -> DataFrame:
 
     def change(day: Column, on_way: Column, overdue: Column, in_range: bool) -> Column:
         return F.struct(day.alias("day"), on_way.alias("on_way"), overdue.alias("overdue"),
-                        F.lit(in_range).alias("in_range"))
+                        F.lit(in_range).alias("in_range"), F.col("sent").alias("sent"))
 
     # in_range: days that the report reaches to; an estimate alone does not extend it.
     changes = orders.select(F.explode(F.array(
         change(F.col("sent"), on_way, none, True), change(F.col("arrived"), -on_way, -overdue, True),
         change(late, none, overdue, False))).alias("change")).select("change.*").filter(F.col("day").isNotNull())
     daily = changes.groupBy("day").agg(F.sum("on_way").alias("on_way"), F.sum("overdue").alias("overdue"),
-                                       F.max("in_range").alias("in_range"))
+                                       F.max("in_range").alias("in_range"), F.min("sent").alias("first_sent"))
     by_day, every_day = Window.orderBy("day"), Window.orderBy("day").rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing)
     running = daily.select(
         "day", F.sum("on_way").over(by_day).alias("in_transit"), F.sum("overdue").over(by_day).alias("overdue"),
         F.max(F.when(F.col("in_range"), F.col("day"))).over(every_day).alias("last"),
+        F.min("first_sent").over(every_day).alias("first"),
         F.date_sub(F.lead("day").over(by_day), 1).alias("until"))
-    return running.filter(F.col("day") <= F.col("last")).select(
+    # Deliveries dated before their own hand-over may come first, but no report starts with them.
+    return running.filter((F.col("day") >= F.col("first")) & (F.col("day") <= F.col("last"))).select(
         F.explode(F.sequence("day", F.least("until", "last"))).alias("day"), "in_transit", "overdue")
 
 

@@ -87,6 +87,18 @@ RAW_TABLE_NAMES: dict[str, str] = {
     "geolocation": "zip_geo",
 }
 
+# Names of the CSV files that a load needs, as the marketplace delivers them.
+DELIVERED_FILES: dict[str, str] = {
+    "customers": "olist_customers_dataset",
+    "sellers": "olist_sellers_dataset",
+    "products": "olist_products_dataset",
+    "categories": "product_category_name_translation",
+    "orders": "olist_orders_dataset",
+    "lines": "olist_order_items_dataset",
+    "payments": "olist_order_payments_dataset",
+    "reviews": "olist_order_reviews_dataset",
+}
+
 
 _TYPES = {
     "string": StringType(),

@@ -20,11 +20,6 @@ from starloom.schemas import RAW_SCHEMAS, RAW_TABLE_NAMES
 from starloom.session import fresh_folder
 
 
-# Column names seen per table path in this process; reading them infers the
-# Parquet schema, which costs a small Spark job.
-_COLUMNS: dict[str, list[str]] = {}
-
-
 class MissingColumnError(ValueError):
     """An extract lacks a column the job needs."""
 
@@ -42,10 +37,7 @@ def read_parquet_table(spark: SparkSession, path: str, schema: StructType) -> Da
     the requested columns); a required column absent from the files is an
     error rather than a silent NULL.
     """
-    found = _COLUMNS.get(path)
-    if found is None:
-        found = _COLUMNS[path] = spark.read.parquet(path).columns
-    _check_columns(found, schema, path)
+    _check_columns(spark.read.parquet(path).columns, schema, path)
     return spark.read.schema(schema).parquet(path)
 
 

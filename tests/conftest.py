@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -40,14 +41,14 @@ def spark():
 
 @pytest.fixture(scope="session")
 def duck():
-    """DuckDB connections with the raw tables of a scale registered as views."""
+    """DuckDB connections with all tables of a scale registered as views."""
     cache: dict[str, duckdb.DuckDBPyConnection] = {}
 
     def connect(scale: str) -> duckdb.DuckDBPyConnection:
         if scale not in cache:
             con = duckdb.connect()
-            for t in RAW_TABLES:
-                con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir(scale)}/{t}.parquet'")
+            for file in sorted(Path(data_dir(scale)).glob("*.parquet")):
+                con.execute(f"CREATE VIEW {file.stem} AS SELECT * FROM '{file}'")
             cache[scale] = con
         return cache[scale]
 

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from starloom.jobs import warehouse
-from starloom.schemas import RAW_SCHEMAS
+from starloom.schemas import DELIVERED_FILES, RAW_SCHEMAS, RAW_TABLE_NAMES
 from starloom.session import fresh_folder
 from starloom.sources.extracts import MissingColumnError, read_headed_csv
 from starloom.sources.warehouse import Warehouse
@@ -70,3 +70,14 @@ def test_a_missing_column_is_an_error(spark):
     folder = write(fresh_folder(spark, "test-csv"), {"a.csv": FILES["shop_sellers.csv"], "b.csv": "seller_id,seller_city\ns2,rio\n"})
     with pytest.raises(MissingColumnError, match="seller_state"):
         read_headed_csv(spark, folder, RAW_SCHEMAS["sellers"])
+
+
+def test_delivered_files_load_by_their_upstream_names(spark):
+    flat = {f"{DELIVERED_FILES[kind]}.csv": FILES.get(f"{RAW_TABLE_NAMES[kind]}.csv") or FILES["shop_customers.csv/a 1.csv"]
+            for kind in DELIVERED_FILES}
+    folder = write(fresh_folder(spark, "test-delivered"), {**flat, "notes.csv": 'anything, "at all'})
+    report = warehouse.load_delivered_folder(spark, folder).collect()
+    assert [r.inserted for r in report] == [1] * 5
+    lacking = write(fresh_folder(spark, "test-delivered"), {n: t for n, t in flat.items() if "reviews" not in n})
+    with pytest.raises(Exception, match="order_reviews_dataset"):
+        warehouse.load_delivered_folder(spark, lacking)
