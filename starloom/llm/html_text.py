@@ -50,12 +50,17 @@ consent contentinfo cookie cookies disqus footer gdpr menu modal nav navbar navi
 overlay pagination popup promo promotion related replies reply respond search share sharing sidebar signup social
 sponsor sponsored subscribe subscription toolbar widget widgets
 """.split())
+#: Words that turn such a name into a remark on the layout, as in "no-sidebar".
+_REMARKS = frozenset("has have is no non not with without".split())
+_HREF = re.compile(r"\bhref\s*=", re.IGNORECASE)
+_LINK_TAG = re.compile(r"<(/?)a(?=[\s/>])", re.IGNORECASE)
 _COMMENTS = frozenset(["comment", "comments", "disqus", "replies", "reply"])
 _PAGE_HEADS = frozenset(["banner", "header", "masthead"])
 
 
 def _left_out(tag: str, attributes: str, in_main: bool) -> bool:
-    names = {w for m in _NAMES.finditer(attributes) for w in re.split(r"[^a-z0-9]+", "".join(filter(None, m.groups())).lower())}
+    given = " ".join("".join(filter(None, m.groups())) for m in _NAMES.finditer(attributes)).lower().split()
+    names = {w for words in (re.split(r"[^a-z0-9]+", name) for name in given) if not _REMARKS & set(words) for w in words}
     if tag in ("html", "body", *_MAIN):
         return bool(names & _COMMENTS) and tag == "article"
     return (tag in _LEFT_OUT or bool(names & _MARKS) or bool(_HIDDEN.search(attributes))
@@ -68,10 +73,12 @@ def _blocks(page: str) -> list[tuple[str, int, bool, int]]:
     stack: list[tuple[str, bool, int]] = [("", False, 0)]
     open_tags: Counter[str] = Counter()
     pieces: list[str] = []
-    in_link, linked, articles, at = False, 0, 0, 0
+    in_link, link_ends, linked, articles, at = False, True, 0, 0, 0
+    spans: list[bool] = []  # spans open in this block, and whether they are left out
 
     def close() -> None:
-        nonlocal linked
+        nonlocal linked, in_link
+        in_link = in_link and link_ends
         if text := " ".join(html.unescape("".join(pieces)).split()):
             blocks.append((text, linked, *stack[-1][1:]))
         pieces.clear()
@@ -80,18 +87,25 @@ def _blocks(page: str) -> list[tuple[str, int, bool, int]]:
     for token in _TOKEN.finditer(page):
         text = page[at : token.start()]
         at = token.end()
-        pieces.append(text)
-        linked += len(text) if in_link else 0
+        if not any(spans):
+            pieces.append(text)
+            linked += len(text) if in_link else 0
         tag = (token[3] or "").lower()
         if tag in _INLINE or not tag:
             if tag == "a":
-                in_link = not token[2]
+                in_link = not token[2] and bool(_HREF.search(token[4]))
+                following = _LINK_TAG.search(page, at) if in_link else None
+                link_ends = following is not None and bool(following[1])  # else it is over with its block
             elif tag == "br":
                 pieces.append(" ")
-            if not (tag == "span" and _left_out(tag, token[4], bool(stack[-1][2]))):
-                continue
+            elif tag == "span" and token[2]:
+                del spans[-1:]
+            elif tag == "span":
+                spans.append(_left_out(tag, token[4], bool(stack[-1][2])))
+            continue
         close()
         if token[2]:
+            spans.clear()
             while open_tags[tag] and (ended := stack.pop()[0]):
                 open_tags[ended] -= 1
                 if ended == tag:
@@ -105,13 +119,19 @@ def _blocks(page: str) -> list[tuple[str, int, bool, int]]:
                 articles += 1
                 article = articles
             if tag not in ("p", "li", "tr", "td", "th", "dt", "dd", "option") or token[4]:
-                stack.append((tag, left_out or _left_out(tag, token[4], bool(article)), article))
+                stack.append((tag, left_out or any(spans) or _left_out(tag, token[4], bool(article)), article))
                 open_tags[tag] += 1
-    pieces.append(page[at:])
+    if not any(spans):
+        pieces.append(page[at:])
     close()
     return blocks
 
 
+def _other_script(text: str) -> bool:
+    """Whether most letters are of a script that none of the stop words is written in."""
+    return sum(c > "\u024f" and c.isalpha() for c in text) * 2 > sum(map(str.isalpha, text))
+
+
 def _first_pass(text: str, linked: int, left_out: bool, article: int) -> bool | None:
     """True for article text, False for the rest of the page, None where the block alone cannot tell."""
     if left_out or linked > MOST_LINKED * len(text):
@@ -119,7 +139,7 @@ def _first_pass(text: str, linked: int, left_out: bool, article: int) -> bool |
     if len(text) < SHORT:
         return None
     words = [w.strip(".,;:!?\"'()").lower() for w in text.split()]
-    if article or sum(w in STOP_WORDS for w in words) >= LEAST_STOP_WORDS * len(words):
+    if article or _other_script(text) or sum(w in STOP_WORDS for w in words) >= LEAST_STOP_WORDS * len(words):
         return True
     return None
 
@@ -128,10 +148,13 @@ def main_text(page: str) -> str:
     """Article text of an HTML page: one line per block, white space inside a block turned into one space.
 
     Blocks inside an article or main element only look for decided blocks in
-    the same element, and count as text if there are none.
+    the same element, and count as text if there are none. Where stop words
+    find no text at all, the page is in another language, and length decides.
     """
     blocks = _blocks(page)
     labels = [_first_pass(*b) for b in blocks]
+    if True not in labels:
+        labels = [True if label is None and len(b[0]) >= SHORT else label for label, b in zip(labels, blocks, strict=True)]
     decided = [i for i, label in enumerate(labels) if label is not None]
     kept, following = [], 0
     for i, (text, _, _, article) in enumerate(blocks):
@@ -158,8 +181,9 @@ def extract(pages: DataFrame) -> DataFrame:
     """Main text of every page.
 
     pages needs page_id, url and html; other columns are ignored. A null or
-    empty page, or one without article text, has an empty text. Returns one
-    row per row of pages: page_id, url, text and n_chars.
+    empty page, or one without article text, has an empty text. Rows that
+    repeat are pages of their own, and an empty table gives no rows. Returns
+    one row per row of pages: page_id, url, text and n_chars.
     """
     return pages.select("page_id", "url", _main_text("html").alias("text")).withColumn(
         "n_chars", F.char_length("text").cast("long"))
