@@ -5,6 +5,7 @@ Layout under the warehouse root::
     <table>/load_id=<id>/part-*.parquet   rows inserted by one load attempt
     _keys/<table>/part-*.parquet          keys of all rows, in buckets by key hash
     _layout/<table>/part-*.parquet        number of buckets, fixed by the first load
+    _first_seen/part-*.parquet            numbers of order and customer ids that each load brought first
     _loads/part-*.parquet                 one row per published load id
 
 A load writes each table's new rows under its own ``load_id`` partition and
@@ -98,6 +99,10 @@ class Warehouse:
         return (df.filter(F.col("load_id").isin(loads)).drop("load_id")
                 .withColumnsRenamed({old: new for new, old in stored_as.items()}))
 
+    def fact_loads(self, loads: list[str]) -> list[str]:
+        """Those of some loads that wrote the fact."""
+        return [load_id for ids in self._fact_layouts(loads).values() for load_id in ids]
+
     def _fact_layouts(self, loads: list[str]) -> dict[tuple[str, ...], list[str]]:
         """Loads that hold fact rows, by the legacy column names they store.
 
@@ -129,15 +134,16 @@ class Warehouse:
         path = f"{self._path(name)}/load_id={load_id}"
         rows.write.parquet(path)
         keys = self.spark.read.schema(self._key_schema(name)).parquet(path).withColumn("load_id", F.lit(load_id))
-        table, buckets = self._key_table(name)
+        table, buckets = self.bucketed_table(name, self._key_schema(name))
         keys.repartition(buckets, *WAREHOUSE_KEYS[name]).write.insertInto(table)
 
     @staticmethod
     def _key_schema(name: str) -> StructType:
         return StructType([f for f in WAREHOUSE_SCHEMAS[name].fields if f.name in WAREHOUSE_KEYS[name]])
 
-    def _key_table(self, name: str) -> tuple[str, int]:
-        """The stored keys of a table, under a name in the session's catalog, and their number of buckets.
+    def bucketed_table(self, name: str, keys: StructType) -> tuple[str, int]:
+        """A table of keys and their load ids in buckets by key hash: its name in
+        the session's catalog and its number of buckets.
 
         Spark reads and writes buckets by catalog name only; the files lie in the warehouse.
         """
@@ -149,16 +155,16 @@ class Warehouse:
         else:
             buckets = known.first()[0]
         table = "stored_keys_" + hashlib.sha256(path.encode()).hexdigest()[:20]
-        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in self._key_schema(name).fields)
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in keys.fields)
         location = path.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}, load_id STRING) USING parquet "
-                       f"CLUSTERED BY ({', '.join(WAREHOUSE_KEYS[name])}) INTO {buckets} BUCKETS LOCATION '{location}'")
+                       f"CLUSTERED BY ({', '.join(keys.names)}) INTO {buckets} BUCKETS LOCATION '{location}'")
+        self.spark.catalog.refreshTable(table)  # another session may have added files
         return table, buckets
 
     def stored_keys(self, name: str, loads: list[str]) -> DataFrame:
         """Keys of the rows that some loads inserted, read in buckets by key hash."""
-        table, _ = self._key_table(name)
-        self.spark.catalog.refreshTable(table)  # another session may have added files
+        table, _ = self.bucketed_table(name, self._key_schema(name))
         return self.spark.table(table).filter(F.col("load_id").isin(loads)).drop("load_id")
 
     def publish(self, load_id: str) -> None:
