@@ -20,6 +20,11 @@ from starloom.schemas import RAW_SCHEMAS, RAW_TABLE_NAMES
 from starloom.session import fresh_folder
 
 
+# Columns of single Parquet files by path, size and time of change; finding them
+# costs a small Spark job.
+_COLUMNS: dict[tuple[str, int, int], list[str]] = {}
+
+
 class MissingColumnError(ValueError):
     """An extract lacks a column the job needs."""
 
@@ -30,6 +35,18 @@ def _check_columns(found: list[str], schema: StructType, where: str) -> None:
         raise MissingColumnError(f"{where} lacks columns {missing}")
 
 
+def _parquet_columns(spark: SparkSession, path: str) -> list[str]:
+    """Columns of the Parquet data at ``path``, remembered for a single file until it changes."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(where) or not (status := files.getFileStatus(where)).isFile():
+        return spark.read.parquet(path).columns
+    state = (path, status.getLen(), status.getModificationTime())
+    if state not in _COLUMNS:
+        _COLUMNS[state] = spark.read.parquet(path).columns
+    return _COLUMNS[state]
+
+
 def read_parquet_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a Parquet table binding columns by name to ``schema``.
 
@@ -37,7 +54,7 @@ def read_parquet_table(spark: SparkSession, path: str, schema: StructType) -> Da
     the requested columns); a required column absent from the files is an
     error rather than a silent NULL.
     """
-    _check_columns(spark.read.parquet(path).columns, schema, path)
+    _check_columns(_parquet_columns(spark, path), schema, path)
     return spark.read.schema(schema).parquet(path)
 
 

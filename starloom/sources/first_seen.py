@@ -8,6 +8,9 @@ long the history is.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -24,16 +27,20 @@ def record(warehouse: Warehouse, load_id: str, earlier: list[str]) -> None:
     """Count the ids that a load's fact rows hold and no load in ``earlier`` does."""
     spark = warehouse.spark
     rows = warehouse.table("fact_order_items", [load_id])
-    for column in COUNTED:
+
+    def keep_new(column: str) -> DataFrame:
         table, buckets = warehouse.bucketed_table(f"seen_{column}", StructType([StructField(column, StringType())]))
         ids = rows.select(column).filter(F.col(column).isNotNull()).distinct()
         if earlier:
             seen = spark.table(table).filter(F.col("load_id").isin(earlier)).select(column)
             ids = ids.join(seen, column, "left_anti")
         ids.repartition(buckets, column).withColumn("load_id", F.lit(load_id)).write.insertInto(table)
-        (spark.table(table).filter(F.col("load_id") == load_id)
-         .agg(F.lit(load_id).alias("load_id"), F.lit(column).alias("id_column"), F.count(column).alias("ids"))
-         .write.mode("append").parquet(f"{warehouse.root}/{COUNTS}"))
+        return spark.table(table).filter(F.col("load_id") == load_id).agg(
+            F.lit(load_id).alias("load_id"), F.lit(column).alias("id_column"), F.count(column).alias("ids"))
+
+    with ThreadPoolExecutor(max_workers=len(COUNTED)) as pool:  # independent small jobs
+        counts = list(pool.map(keep_new, COUNTED))
+    reduce(DataFrame.unionByName, counts).coalesce(1).write.mode("append").parquet(f"{warehouse.root}/{COUNTS}")
 
 
 def distinct_ids(warehouse: Warehouse, column: str, name: str) -> DataFrame:

@@ -164,7 +164,12 @@ class Warehouse:
 
     def stored_keys(self, name: str, loads: list[str]) -> DataFrame:
         """Keys of the rows that some loads inserted, read in buckets by key hash."""
-        table, _ = self.bucketed_table(name, self._key_schema(name))
+        from_before = read_parquet_if_present(self.spark, self._path(f"{LAYOUT}/{name}"), "buckets int") is None
+        table, buckets = self.bucketed_table(name, self._key_schema(name))
+        if from_before:  # loads of a warehouse that kept no keys yet; theirs are added once
+            for load_id in loads:
+                keys = self.table(name, [load_id]).select(*WAREHOUSE_KEYS[name]).withColumn("load_id", F.lit(load_id))
+                keys.repartition(buckets, *WAREHOUSE_KEYS[name]).write.insertInto(table)
         return self.spark.table(table).filter(F.col("load_id").isin(loads)).drop("load_id")
 
     def publish(self, load_id: str) -> None:

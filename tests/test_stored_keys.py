@@ -43,3 +43,12 @@ def test_stored_keys_are_not_shuffled(spark, monkeypatch):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "Bucketed: true" in plan and "SortMergeJoin" in plan
     assert plan.count("Exchange hashpartitioning") == 1  # the offered rows
+
+
+def test_a_warehouse_without_stored_keys_keeps_its_rows_unique(spark):
+    warehouse = Warehouse(spark, fresh_folder(spark, "older-warehouse"), key_buckets=2)
+    sellers(spark, "a", "b").write.parquet(f"{warehouse.root}/dim_sellers/load_id=old")
+    warehouse.publish("old")
+    insert(warehouse, sellers(spark, "b", "c"), "two")
+    insert(warehouse, sellers(spark, "a", "c", "d"), "three")
+    assert sorted(r.seller_id for r in warehouse.table("dim_sellers").collect()) == ["a", "b", "c", "d"]
