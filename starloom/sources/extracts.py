@@ -14,10 +14,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from starloom.schemas import RAW_SCHEMAS, RAW_TABLE_NAMES
 from starloom.session import fresh_folder
+from starloom.sources.csv_records import csv_records, file_path
 
 
 # Columns of single Parquet files by path, size and time of change; finding them
@@ -25,6 +26,10 @@ from starloom.session import fresh_folder
 _COLUMNS: dict[tuple[str, int, int], list[str]] = {}
 
 
+# How delivered CSV files are written; a record of another length stops the job.
+_CSV = {"quote": '"', "escape": '"', "mode": "FAILFAST"}
+
+
 class MissingColumnError(ValueError):
     """An extract lacks a column the job needs."""
 
@@ -58,16 +63,11 @@ def read_parquet_table(spark: SparkSession, path: str, schema: StructType) -> Da
     return spark.read.schema(schema).parquet(path)
 
 
-def _file_path() -> Column:
-    """Path of a row's file as stored; Spark reports it URL-encoded, but for '+'."""
-    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-
-
 def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
     """The CSV files below ``path``, grouped by their header line. Only one row
     per file reaches the driver, which lists the files for any read anyway."""
     lines = spark.read.option("recursiveFileLookup", True).text(path).select(
-        "value", _file_path().alias("file"),
+        "value", file_path().alias("file"),
         F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("n"))
     heads = lines.filter(F.col("block") == 0).groupBy("file").agg(F.min_by("value", "n").alias("header"))
     files: dict[str, list[str]] = {}
@@ -76,6 +76,27 @@ def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
     return files
 
 
+def _fields(header: str) -> str:
+    """A text column for each field of a header line, named by its place."""
+    return ", ".join(f"_{i} string" for i in range(len(next(csv.reader([header])))))
+
+
+def _parse_lines(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    """Fields and place of each record by header line, for files without line breaks in fields."""
+    place = F.struct(file_path().alias("file"), F.col("_metadata.file_block_start").alias("block"),
+                     F.monotonically_increasing_id().alias("n"))
+    # Pruning would hide records of another length.
+    return {header: spark.read.schema(_fields(header)).options(**_CSV, header=True, encoding="UTF-8", columnPruning=False)
+            .csv(files).select("*", place.alias("place")) for header, files in _files_by_header(spark, path).items()}
+
+
+def _parse_records(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    """The same for files whose fields may hold line breaks."""
+    return {header: records.select(F.from_csv("record", _fields(header), {**_CSV, "multiLine": "true"}).alias("fields"),
+                                   "place").select("fields.*", "place")
+            for header, records in csv_records(spark, path).items()}
+
+
 def read_headed_csv(spark: SparkSession, path: str, schema: StructType, *,
                     multiline: bool = True) -> DataFrame:
     """Read a headed CSV file, or all those below a folder, by header name.
@@ -84,36 +105,26 @@ def read_headed_csv(spark: SparkSession, path: str, schema: StructType, *,
     and hold further columns. A missing column is an error, and so is a record
     with more or fewer fields than its header. An empty field is NULL; white
     space is kept. Quoted fields may hold commas, doubled quotes and, when
-    ``multiline`` is on, line breaks; such files are read by one task each, so
-    write large exports as many files. Non-text columns are cast from the text.
+    ``multiline`` is on, line breaks. Many tasks share a large file either way;
+    without line breaks less is shuffled and stored. Non-text columns are cast
+    from the text.
 
     Where no file has a ``row_no`` that ``schema`` asks for, the place of the
     record stands in: file path, then place in the file. It orders records like
     a line number does, however the files are split over tasks.
     """
-    files = _files_by_header(spark, path)
-    if not files:
+    parsed = (_parse_records if multiline else _parse_lines)(spark, path)
+    if not parsed:
         raise FileNotFoundError(f"no headed CSV file at {path}")
-    names_of = {header: next(csv.reader([header])) for header in files}
+    names_of = {header: next(csv.reader([header])) for header in parsed}
     by_place = "row_no" in schema.names and not any("row_no" in names for names in names_of.values())
     wanted = StructType([f for f in schema.fields if not (by_place and f.name == "row_no")])
     parts = []
     for header, names in names_of.items():
-        _check_columns(names, wanted, files[header][0])
-        # Fields are bound by place in this header; pruning would hide records of another length.
-        records = (
-            spark.read.schema(StructType([StructField(f"_{i}", StringType()) for i in range(len(names))]))
-            .option("header", True).option("multiLine", multiline).option("encoding", "UTF-8")
-            .option("quote", '"').option("escape", '"').option("mode", "FAILFAST")
-            .option("columnPruning", False).csv(files[header])
-        )
+        _check_columns(names, wanted, f"a file at {path}")
         columns = [F.nullif(F.col(f"_{names.index(f.name)}"), F.lit("")).cast(f.dataType).alias(f.name)
                    for f in wanted.fields]
-        if by_place:
-            columns.append(F.struct(
-                _file_path().alias("file"), F.col("_metadata.file_block_start").alias("block"),
-                F.monotonically_increasing_id().alias("n")).alias("row_no"))
-        parts.append(records.select(columns))
+        parts.append(parsed[header].select(*columns, *([F.col("place").alias("row_no")] if by_place else [])))
     return reduce(DataFrame.unionByName, parts).select(schema.names)
 
 
@@ -155,8 +166,8 @@ class RawExtracts:
 
         Each table is parsed once and kept as Parquet in the session's shared
         folder, since loads read some tables several times. Name the kinds whose
-        fields never hold line breaks in ``single_line_kinds``: large files of
-        these are then read by many tasks.
+        fields never hold line breaks in ``single_line_kinds``: these are parsed
+        straight from the files.
         """
         names = {**RAW_TABLE_NAMES, **(names or {})}
         tables = {}
