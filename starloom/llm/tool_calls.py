@@ -19,8 +19,14 @@ KINDS = {"string": "STRING", "integer": "BIGINT", "number": "BIGINT|DOUBLE|FLOAT
 
 
 def _link(conversation: str, call: str) -> Column:
-    """One text for a conversation and a call id; null stands for itself."""
-    return F.to_json(F.struct(F.col(conversation).cast("string").alias("c"), F.col(call).cast("string").alias("i")))
+    """One text for a conversation and a call id; null without a call id, a null conversation stands for itself."""
+    return F.when(F.col(call).isNotNull(), F.to_json(
+        F.struct(F.col(conversation).cast("string").alias("c"), F.col(call).cast("string").alias("i"))))
+
+
+def _own_link() -> Column:
+    """The same for a row itself. A row without a call id gets a text that no other row has."""
+    return F.coalesce(_link("conv_id", "call_id"), F.concat(F.lit("row "), F.monotonically_increasing_id()))
 
 
 def _depths(calls: DataFrame) -> DataFrame:
@@ -69,19 +75,21 @@ def link_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> Data
     Other columns are ignored.
 
     Rows that repeat a conversation and call id count as one: the one of the
-    lowest turn, then the lowest in text order. Calls without an id of their
-    conversation share the null id. A missing result is null; `after` naming
-    no known call is ignored. Returns conv_id, call_id, depth (every call comes
+    lowest turn, then the lowest in text order. Calls and results without a call
+    id each stay a row of their own, repeated ones too; nothing links to them,
+    but such a call may build on another. A missing result is null, as is any
+    other missing part of the message; `after` naming no known call is ignored. Returns conv_id, call_id, depth (every call comes
     after the calls of lower depth that it builds on; null in a circle and
     without a call), turn, errors (empty if the arguments fit the schema) and
     message: JSON with sorted keys and no spare white space. Empty tables give an empty one.
     """
-    one_call = calls.withColumn("link", _link("conv_id", "call_id")).groupBy("link").agg(F.min(F.struct(
-        "turn", "tool", "arguments", F.when(F.col("after").isNotNull(), _link("conv_id", "after")).alias("after"),
+    one_call = calls.withColumn("link", _own_link()).groupBy("link").agg(F.min(F.struct(
+        "turn", "tool", "arguments", _link("conv_id", "after").alias("after"),
         "conv_id", "call_id")).alias("call")).select("link", "call.*")
     one_call = stored(one_call, "tool-calls")
-    one_result = results.withColumn("result_link", _link("conv_id", "call_id")).groupBy("result_link").agg(
-        F.min(F.struct("turn", "content", "conv_id", "call_id")).alias("result"))
+    one_result = results.withColumn("row_link", _own_link()).groupBy("row_link").agg(
+        F.min(F.struct("turn", "content", "conv_id", "call_id")).alias("result")).withColumn(
+        "result_link", _link("result.conv_id", "result.call_id"))
     parameters = schemas.filter(F.col("name").isNotNull()).groupBy(F.col("tool").alias("known_tool")).agg(
         F.sort_array(F.collect_set(F.struct("name", "kind", F.coalesce("required", F.lit(False)).alias("required")))).alias("parameters"))
     parsed = F.try_parse_json("arguments")
@@ -93,6 +101,6 @@ def link_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> Data
               .withColumn("given", F.col("parsed").cast("map<string,variant>")))
     call_id = F.coalesce("call_id", "result.call_id")
     message = F.to_json(F.struct(F.col("parsed").alias("arguments"), call_id.alias("call_id"),
-                                 F.col("result.content").alias("result"), F.col("tool").alias("tool")))
+                                 F.col("result.content").alias("result"), F.col("tool").alias("tool")), {"ignoreNullFields": "false"})
     return linked.select(F.coalesce("conv_id", "result.conv_id").alias("conv_id"), call_id.alias("call_id"), "depth",
                          F.coalesce("turn", "result.turn").alias("turn"), _errors().alias("errors"), message.alias("message"))

@@ -235,6 +235,24 @@ def test_tool_calls(spark):
     assert got["c"].errors == ["unknown tool"] and got["lost"].errors == ["no call"]
 
 
+def test_tool_calls_without_an_id_stay_apart(spark):
+    """Made-up calls: two equal ones without an id, two that build on the same call, and results that name no call."""
+    calls = [(1, 1, "a", "find", "{}", None), (1, 2, None, "find", "{}", "a"), (1, 2, None, "find", "{}", "a"),
+             (1, 3, "b", "find", '{"x": null}', "a"), (1, 4, "c", "find", "{}", "b"), (2, 1, None, None, None, None)]
+    results = [(1, 2, None, "one"), (1, 2, None, "one"), (None, 5, None, None), (1, 4, "b", "two")]
+    rows = tool_calls.link_calls(
+        spark.createDataFrame(calls, "conv_id long, turn long, call_id string, tool string, arguments string, after string"),
+        spark.createDataFrame(results, "conv_id long, turn long, call_id string, content string"),
+        spark.createDataFrame([("find", "x", "string", False)], "tool string, name string, kind string, required boolean")).collect()
+    called = [r for r in rows if r.errors != ["no call"]]
+    assert sorted((r.conv_id, r.turn, r.call_id or "", r.depth) for r in called) == [
+        (1, 1, "a", 0), (1, 2, "", 1), (1, 2, "", 1), (1, 3, "b", 1), (1, 4, "c", 2), (2, 1, "", 0)]
+    messages = {r.call_id: json.loads(r.message) for r in called}
+    assert messages["b"] == {"arguments": {"x": None}, "call_id": "b", "result": "two", "tool": "find"}
+    assert messages["c"] == {"arguments": {}, "call_id": "c", "result": None, "tool": "find"}
+    assert sorted(str(json.loads(r.message)["result"]) for r in rows if r.errors == ["no call"]) == ["None", "one", "one"]
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     model, definition = pieces.model_file("piece_bpe_32k.model"), token_files.tokenizer_definition("word_bpe_49k.json")
