@@ -14,6 +14,9 @@ id is published, so an attempt that stops part-way shows nothing, and a rerun
 simply uses a new id: no cleanup by hand is ever needed. Partition pruning on
 ``load_id`` keeps the filter free. A single writer is assumed.
 
+Each load deals its fact rows to files by ranges of the shipping deadline, so
+that readers who ask for some months skip most files (see :meth:`Warehouse.table`).
+
 A load compares its rows with the stored keys bucket by bucket: only the new
 rows are shuffled, however many keys there are.
 """
@@ -26,11 +29,12 @@ import uuid
 from collections import defaultdict
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
 from starloom.schemas import LEGACY_FACT_COLUMNS, WAREHOUSE_KEYS, WAREHOUSE_SCHEMAS
+from starloom.session import fresh_folder
 from starloom.sources.extracts import MissingColumnError
 from starloom.sources.files import read_parquet_if_present
 
@@ -42,6 +46,9 @@ LOADS_SCHEMA = StructType([
     StructField("published_at", TimestampType()),
 ])
 
+# Stored beside the fact's own columns, since Parquet readers skip no data by zone-free timestamps.
+MONTH = "shipping_month"
+
 
 # Column names of each published load's fact, which never change.
 _FACT_COLUMNS: dict[str, list[str]] = {}
@@ -52,6 +59,24 @@ def new_load_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
+def _month() -> Column:
+    """Month of the shipping deadline as a number like 202301."""
+    return (F.year("shipping_limit_date") * 100 + F.month("shipping_limit_date")).cast("int")
+
+
+def _by_month(fact: DataFrame) -> DataFrame:
+    """The fact's rows with their month, in order of the shipping deadline over all tasks.
+
+    They are written first: finding the ranges takes a sample, which would
+    otherwise build the rows twice.
+    """
+    path = fresh_folder(fact.sparkSession, "fact-lines")
+    fact.write.parquet(path)
+    rows = fact.sparkSession.read.schema(fact.schema).parquet(path)
+    return (rows.withColumn(MONTH, _month()).repartitionByRange("shipping_limit_date", "order_id")
+            .sortWithinPartitions("shipping_limit_date"))
+
+
 class Warehouse:
     """Reader and writer of one warehouse root.
 
@@ -75,29 +100,43 @@ class Warehouse:
             return []
         return [r.load_id for r in log.select("load_id").distinct().collect()]
 
-    def table(self, name: str, loads: list[str] | None = None) -> DataFrame:
+    def table(self, name: str, loads: list[str] | None = None,
+              months: tuple[int, int] | None = None) -> DataFrame:
         """A warehouse table as readers see it: rows of published loads only,
         with its fixed schema. Facts stored under legacy column names come
-        back under the canonical ones."""
+        back under the canonical ones.
+
+        ``months`` keeps only fact lines whose shipping deadline lies in these
+        months, first and last included, as in ``(202211, 202301)``. Files
+        without such lines are skipped, but for those of loads from before
+        months were stored.
+        """
+        if months and name != "fact_order_items":
+            raise ValueError(f"{name} has no months")
         schema = WAREHOUSE_SCHEMAS[name]
         loads = self.published_loads() if loads is None else loads
         layouts = self._fact_layouts(loads) if name == "fact_order_items" else {(): loads}
-        parts = [self._rows(name, renamed, ids) for renamed, ids in layouts.items() if ids]
+        parts = [self._rows(name, renamed, ids, months) for renamed, ids in layouts.items() if ids]
         parts = [p for p in parts if p is not None]
         return reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], schema)
 
-    def _rows(self, name: str, renamed: tuple[str, ...], loads: list[str]) -> DataFrame | None:
+    def _rows(self, name: str, renamed: tuple[str, ...], loads: list[str],
+              months: tuple[int, int] | None = None) -> DataFrame | None:
         """Rows of some loads, which store the columns in ``renamed`` under those legacy names."""
         path = self._path(name)
         stored_as = {LEGACY_FACT_COLUMNS[old]: old for old in renamed}
         fields = [StructField(stored_as.get(f.name, f.name), f.dataType)
                   for f in WAREHOUSE_SCHEMAS[name].fields]
         df = read_parquet_if_present(self.spark, path, StructType(
-            [*fields, StructField("load_id", StringType())]), base_path=path)
+            [*fields, *([StructField(MONTH, IntegerType())] if months else []),
+             StructField("load_id", StringType())]), base_path=path)
         if df is None:
             return None
-        return (df.filter(F.col("load_id").isin(loads)).drop("load_id")
-                .withColumnsRenamed({old: new for new, old in stored_as.items()}))
+        df = (df.filter(F.col("load_id").isin(loads)).drop("load_id")
+              .withColumnsRenamed({old: new for new, old in stored_as.items()}))
+        if not months:
+            return df
+        return df.filter(F.col(MONTH).isNull() | F.col(MONTH).between(*months)).filter(_month().between(*months)).drop(MONTH)
 
     def fact_loads(self, loads: list[str]) -> list[str]:
         """Those of some loads that wrote the fact."""
@@ -132,7 +171,8 @@ class Warehouse:
         Every attempt has its own load id, so the folder is always new.
         """
         path = f"{self._path(name)}/load_id={load_id}"
-        rows.write.parquet(path)
+        # Only the fact has this column; copies under legacy names are written as they are.
+        (_by_month(rows) if "shipping_limit_date" in rows.columns else rows).write.parquet(path)
         keys = self.spark.read.schema(self._key_schema(name)).parquet(path).withColumn("load_id", F.lit(load_id))
         table, buckets = self.bucketed_table(name, self._key_schema(name))
         keys.repartition(buckets, *WAREHOUSE_KEYS[name]).write.insertInto(table)
