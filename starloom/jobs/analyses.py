@@ -254,6 +254,10 @@ def orders_in_transit_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     return follow_up.orders_in_transit_by_day(_orders_dim(spark, source_dir))
 
 
+def order_stage_durations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return follow_up.order_stage_durations(_orders_dim(spark, source_dir))
+
+
 def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     shared_root(spark)
     return baskets.products_bought_together(star.order_lines(extracts(spark, source_dir)["lines"]))

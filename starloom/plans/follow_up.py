@@ -1,12 +1,12 @@
 """Reports that finance and logistics work through: payments that do not match
-their order, and orders on their way."""
+their order, orders on their way, and where orders lose time."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.cleaning import parse_money
+from starloom.functions.cleaning import month_start, parse_money, seconds_between
 from starloom.operators.dedup import distinct_records, drop_missing_keys
 from starloom.plans.analytics import REVENUE_TYPE
 from starloom.plans.star import FACT_CTE_SQL, DIM_ORDERS_CONTEXT_SQL, key_ok_sql, money_sql
@@ -82,6 +82,38 @@ def orders_in_transit_by_day(dim_orders: DataFrame) -> DataFrame:
         F.explode(F.sequence("day", F.least("until", "last"))).alias("day"), "in_transit", "overdue")
 
 
+# Stages of an order with the dates that begin and end each.
+STAGES = {
+    "approval": ("order_purchase_timestamp", "order_approved_at"),
+    "handover": ("order_approved_at", "order_delivered_carrier_date"),
+    "transit": ("order_delivered_carrier_date", "order_delivered_customer_date"),
+}
+
+
+def order_stage_durations(dim_orders: DataFrame) -> DataFrame:
+    """Per purchase month and stage: orders that passed it, and their median and 90th-percentile hours.
+
+    Both are hours that occur among the orders. Orders are counted by length
+    first, so what is sorted is bounded by the lengths that occur, however many
+    orders a month has. Dates out of order give negative hours, which count too.
+    """
+    passed = dim_orders.filter(F.col("order_purchase_timestamp").isNotNull()).select(
+        month_start("order_purchase_timestamp").alias("month"),
+        F.explode(F.array(*(F.struct(F.lit(stage).alias("stage"), seconds_between(end, start).alias("seconds"))
+                            for stage, (start, end) in STAGES.items()))).alias("passed"),
+    ).select("month", "passed.*").filter(F.col("seconds").isNotNull())
+    lengths = passed.groupBy("month", "stage", "seconds").agg(F.count("*").alias("n"))
+    group = Window.partitionBy("month", "stage")
+    up_to = F.sum("n").over(group.orderBy("seconds").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = lengths.withColumns({"up_to": up_to, "orders": F.sum("n").over(group)})
+
+    def hours(percent: int) -> Column:
+        return F.min(F.when(F.col("up_to") * 100 >= F.col("orders") * percent, F.col("seconds"))) / F.lit(3600.0)
+
+    return ranked.groupBy("month", "stage").agg(
+        F.max("orders").alias("orders"), hours(50).alias("median_hours"), hours(90).alias("p90_hours"))
+
+
 # Reference SQL (DuckDB) over the raw tables.
 PAYMENT_RECONCILIATION_SQL = f"""
 WITH {FACT_CTE_SQL}, l AS (
@@ -116,3 +148,17 @@ WITH dim AS ({DIM_ORDERS_CONTEXT_SQL}), o AS (
 SELECT day, count(sent) AS in_transit, count(CASE WHEN promised < day THEN 1 END) AS overdue
 FROM days LEFT JOIN o ON sent <= day AND (arrived IS NULL OR arrived > day) GROUP BY day
 """
+
+ORDER_STAGE_DURATIONS_SQL = f"WITH dim AS ({DIM_ORDERS_CONTEXT_SQL}), s AS (" + " UNION ALL ".join(
+    f"SELECT order_purchase_timestamp AS bought, '{stage}' AS stage, epoch({end} - {start}) / 3600.0 AS hours FROM dim"
+    for stage, (start, end) in STAGES.items()) + """
+), r AS (
+  SELECT CAST(date_trunc('month', bought) AS TIMESTAMP) AS month, stage, hours,
+         row_number() OVER (PARTITION BY date_trunc('month', bought), stage ORDER BY hours) AS place,
+         count(*) OVER (PARTITION BY date_trunc('month', bought), stage) AS n
+  FROM s WHERE bought IS NOT NULL AND hours IS NOT NULL
+)
+SELECT month, stage, max(n) AS orders, CAST(min(hours) FILTER (place * 100 >= n * 50) AS DOUBLE) AS median_hours,
+       CAST(min(hours) FILTER (place * 100 >= n * 90) AS DOUBLE) AS p90_hours
+FROM r GROUP BY month, stage
+"""

@@ -50,6 +50,7 @@ CASES = [
     (j.freight_by_distance, geo.FREIGHT_BY_DISTANCE_SQL, False),
     (j.payment_reconciliation, follow_up.PAYMENT_RECONCILIATION_SQL, False),
     (j.orders_in_transit_by_day, follow_up.ORDERS_IN_TRANSIT_BY_DAY_SQL, False),
+    (j.order_stage_durations, follow_up.ORDER_STAGE_DURATIONS_SQL, False),
     (j.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL, False),
     (j.product_copurchase_components, baskets.PRODUCT_COPURCHASE_COMPONENTS_SQL, False),
 ]
