@@ -132,7 +132,8 @@ def csv_records(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     parts = F.array_sort(F.collect_list(F.struct("block", "line", "value")))
     joined = (placed.filter(~whole).groupBy("header", place.alias("place"))
               .agg(F.array_join(F.transform(parts, lambda part: part["value"]), "\n").alias("record")))
-    records = (placed.filter(whole).select("header", place.alias("place"), F.col("value").alias("record"))
+    # Null instead of a part of a record: filters on parsed fields may run before the one on `whole`.
+    records = (placed.filter(whole).select("header", place.alias("place"), F.when(whole, F.col("value")).alias("record"))
                .unionByName(joined).filter((F.col("place.block") > 0) | (F.col("place.n") > 0))
                .withColumn("record", F.regexp_replace("record", r"\r\z", "")).filter(F.col("record") != ""))
     return {header: records.filter(F.col("header") == header).drop("header") for header in headers}
