@@ -32,10 +32,11 @@ def runs(frames: Iterable[pd.DataFrame], key: str) -> Iterator[dict[str, np.ndar
 
 
 def map_runs(rows: DataFrame, key: str, function: Callable[[dict[str, np.ndarray]], pd.DataFrame | None],
-             schema: str) -> DataFrame:
+             schema: str, tasks: int | None = None) -> DataFrame:
     """Apply a function to the rows of each key, which must be few enough for one task.
 
     Cheaper than one call from Spark per group where groups are small and many.
+    Give the number of tasks where rows are large; Spark chooses it otherwise.
     """
 
     def apply(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -51,4 +52,5 @@ def map_runs(rows: DataFrame, key: str, function: Callable[[dict[str, np.ndarray
         if found:
             yield pd.concat(found)
 
-    return rows.repartition(key).sortWithinPartitions(key).mapInPandas(apply, schema)
+    dealt = rows.repartition(key) if tasks is None else rows.repartition(tasks, key)
+    return dealt.sortWithinPartitions(key).mapInPandas(apply, schema)

@@ -4,8 +4,9 @@ Counting goes over blocks of text in two rounds. In the first, every block
 gives away short keys of its phrases, dealt by range; whoever holds a range
 merges the sorted keys of all blocks and tells each block which of its own
 phrases may be frequent. In the second, blocks count just those by their full
-words. No block needs more than its own text and answers, and nothing grows
-in one place as the corpus does.
+words, and whoever holds a range adds up the counts of all blocks. No block
+needs more than its own text and answers, a task gets few blocks or ranges at
+a time, and nothing grows in one place as the corpus does.
 
 The counts of frequent phrases are then merged with themselves in two orders:
 by their first words, for what stands left of a cut and for longer phrases to
@@ -36,6 +37,8 @@ COVERED_PERCENT = 80
 BLOCK_BYTES = 4 << 20
 #: Text per range of keys; a range then has about half as many keys, whatever the size of the corpus.
 RANGE_BYTES = 8 << 20
+#: Text that a task gets at most, on average: Spark may hand all rows of a task to Python at once.
+TASK_BYTES = 16 << 20
 _TOP_ROWS = 200_000
 
 #: Lower-cases A-Z, turns a tab into a space and what ends a piece into a line feed.
@@ -128,23 +131,45 @@ def _frequent_keys(least: int):
 
 
 def _count(longest: int, key_bits: int):
-    """Counts of the phrases of each block whose keys are among its answers."""
+    """Counts of the phrases of each block whose keys are among its answers, one row per range of keys."""
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for row in frame.itertuples():
                 wanted = np.sort(np.concatenate([np.frombuffer(a["keys"], "<u4") + (np.uint64(a["range"]) << np.uint64(32))
                                                  for a in row.answers]))
-                for size, (starts, ends, keys) in enumerate(_phrases(row.text, row.lang, longest, key_bits), 1):
+                found = []
+                for starts, ends, keys in _phrases(row.text, row.lang, longest, key_bits):
                     at = wanted[np.minimum(np.searchsorted(wanted, keys), len(wanted) - 1)] == keys
-                    uses = Counter(map(row.text.__getitem__, map(slice, starts[at].tolist(), ends[at].tolist())))
-                    if uses:
-                        yield pd.DataFrame({"lang": row.lang, "size": size, "phrase": [p.decode() for p in uses],
-                                            "n": list(uses.values())})
+                    found.append((starts[at], ends[at], (keys[at] >> np.uint64(32)).astype(np.int64)))
+                starts, ends, ranges = map(np.concatenate, zip(*found, strict=True))
+                order = np.argsort(ranges, kind="stable")
+                starts, ends, ranges = starts[order], ends[order], ranges[order]
+                bounds = [0, *(np.flatnonzero(np.diff(ranges)) + 1), len(ranges)]
+                rows = []
+                for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+                    uses = Counter(map(row.text.__getitem__, map(slice, starts[a:b].tolist(), ends[a:b].tolist())))
+                    rows.append((ranges[a], row.lang, b"\n".join(uses), np.array(list(uses.values()), dtype="<i8").tobytes()))
+                yield pd.DataFrame(rows, columns=["range", "lang", "phrases", "uses"])
 
     return count
 
 
+def _add_up(least: int):
+    """Of one range: the phrases that all blocks of a language together use often enough."""
+
+    def add(rows: dict[str, np.ndarray]) -> pd.DataFrame:
+        totals: dict[str, dict[bytes, int]] = defaultdict(lambda: defaultdict(int))
+        for lang, phrases, uses in zip(rows["lang"], rows["phrases"], rows["uses"], strict=True):
+            total = totals[lang]
+            for phrase, n in zip(phrases.split(b"\n"), np.frombuffer(uses, dtype="<i8").tolist(), strict=True):
+                total[phrase] += n
+        return pd.DataFrame([(lang, phrase.count(b" ") + 1, phrase.decode(), n) for lang, total in totals.items()
+                             for phrase, n in total.items() if n >= least], columns=["lang", "size", "phrase", "n"])
+
+    return add
+
+
 def _text_blocks(docs: DataFrame) -> DataFrame:
     texts = docs.filter("text IS NOT NULL").select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
     return stored(texts.mapInPandas(_blocks, "block long, lang string, n_words long, n_bytes long, text binary"), "text-blocks")
@@ -153,13 +178,14 @@ def _text_blocks(docs: DataFrame) -> DataFrame:
 def _frequent_phrases(blocks: DataFrame, longest: int, least: int) -> DataFrame:
     total = blocks.agg(F.sum("n_bytes")).first()[0] or 0
     key_bits = 32 + max(1, (total // RANGE_BYTES).bit_length())
-    streams = blocks.select("block", "lang", "text").mapInPandas(
-        _key_streams(longest, least, key_bits), "range long, block long, keys binary, uses binary")
-    answers = map_runs(streams, "range", _frequent_keys(least), "block long, range long, keys binary")
-    answers = answers.groupBy("block").agg(F.collect_list(F.struct("range", "keys")).alias("answers"))
-    counts = blocks.select("block", "lang", "text").join(answers, "block").select("lang", "text", "answers").mapInPandas(
-        _count(longest, key_bits), "lang string, size int, phrase string, n long")
-    return counts.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+    tasks = 1 + total // TASK_BYTES
+    texts = blocks.select("block", "lang", "text").repartition(tasks, "block")
+    streams = texts.mapInPandas(_key_streams(longest, least, key_bits), "range long, block long, keys binary, uses binary")
+    answers = map_runs(streams, "range", _frequent_keys(least), "block long, range long, keys binary", tasks)
+    answers = answers.repartition(tasks, "block").groupBy("block").agg(F.collect_list(F.struct("range", "keys")).alias("answers"))
+    counts = texts.join(answers.hint("merge"), "block").select("lang", "text", "answers").mapInPandas(
+        _count(longest, key_bits), "range long, lang string, phrases binary, uses binary")
+    return map_runs(counts, "range", _add_up(least), "lang string, size int, phrase string, n long", tasks)
 
 
 def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST) -> DataFrame:

@@ -71,3 +71,13 @@ def test_counts_over_several_ranges(spark, rows, monkeypatch):
 
 def test_no_documents(spark):
     assert phrases.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_a_task_gets_few_blocks_at_a_time(spark, rows, monkeypatch):
+    monkeypatch.setattr(phrases, "BLOCK_BYTES", 500)
+    monkeypatch.setattr(phrases, "TASK_BYTES", 2000)
+    blocks = phrases._text_blocks(spark.createDataFrame(rows, SCHEMA).repartition(1))
+    counts = phrases._frequent_phrases(blocks, 2, 20)
+    total = sum(len(text.encode()) for _, text, *_ in rows if text)
+    assert counts.rdd.getNumPartitions() > total // 4000
+    assert counts.filter("phrase = 'word word'").first()["n"] >= 4999
