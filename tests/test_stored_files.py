@@ -7,6 +7,7 @@ from tests.conftest import data_dir
 
 
 def test_segments_and_predictions_come_from_stored_features(spark):
-    for job, label in ((models.customer_segments, "customer-purchases"),):
+    for job, label in ((models.customer_segments, "customer-purchases"),
+                       (models.delivery_days_model, "encoded-delivery-features")):
         files = job(spark, data_dir("sf0.001")).inputFiles()
         assert files and all(label in f for f in files)
