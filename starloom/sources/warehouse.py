@@ -34,9 +34,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
 from starloom.schemas import LEGACY_FACT_COLUMNS, WAREHOUSE_KEYS, WAREHOUSE_SCHEMAS
-from starloom.session import fresh_folder
 from starloom.sources.extracts import MissingColumnError
-from starloom.sources.files import read_parquet_if_present
+from starloom.sources.files import read_parquet_if_present, write_once
 
 LOADS = "_loads"
 KEYS = "_keys"
@@ -70,10 +69,7 @@ def _by_month(fact: DataFrame) -> DataFrame:
     They are written first: finding the ranges takes a sample, which would
     otherwise build the rows twice.
     """
-    path = fresh_folder(fact.sparkSession, "fact-lines")
-    fact.write.parquet(path)
-    rows = fact.sparkSession.read.schema(fact.schema).parquet(path)
-    return (rows.withColumn(MONTH, _month()).repartitionByRange("shipping_limit_date", "order_id")
+    return (write_once(fact, "fact-lines").withColumn(MONTH, _month()).repartitionByRange("shipping_limit_date", "order_id")
             .sortWithinPartitions("shipping_limit_date"))
 
 
@@ -172,7 +168,8 @@ class Warehouse:
         """
         path = f"{self._path(name)}/load_id={load_id}"
         # Only the fact has this column; copies under legacy names are written as they are.
-        (_by_month(rows) if "shipping_limit_date" in rows.columns else rows).write.parquet(path)
+        dealt = _by_month(rows) if "shipping_limit_date" in rows.columns else rows
+        dealt.write.option("compression", "zstd").parquet(path)
         keys = self.spark.read.schema(self._key_schema(name)).parquet(path).withColumn("load_id", F.lit(load_id))
         table, buckets = self.bucketed_table(name, self._key_schema(name))
         keys.repartition(buckets, *WAREHOUSE_KEYS[name]).write.insertInto(table)
@@ -197,7 +194,7 @@ class Warehouse:
         table = "stored_keys_" + hashlib.sha256(path.encode()).hexdigest()[:20]
         columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in keys.fields)
         location = path.replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}, load_id STRING) USING parquet "
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}, load_id STRING) USING parquet OPTIONS (compression 'zstd') "
                        f"CLUSTERED BY ({', '.join(keys.names)}) INTO {buckets} BUCKETS LOCATION '{location}'")
         self.spark.catalog.refreshTable(table)  # another session may have added files
         return table, buckets

@@ -2,10 +2,24 @@
 
 from __future__ import annotations
 
-from starloom.jobs import models
+from pathlib import Path
+
+import pyarrow.parquet as pq
+
+from starloom.jobs import models, warehouse
+from starloom.session import fresh_folder
 from tests.conftest import data_dir
 
 
+def test_loads_compress_ids(spark):
+    root = fresh_folder(spark, "warehouse")
+    warehouse.reload_report(spark, data_dir("sf0.001"), root)
+    for table in ("fact_order_items", "dim_customers", "_keys/fact_order_items", "_keys/seen_order_id"):
+        files = [pq.ParquetFile(f).metadata for f in Path(root, table).rglob("*.parquet")]
+        codecs = {m.row_group(0).column(0).compression for m in files if m.num_row_groups}
+        assert codecs == {"ZSTD"}, table
+
+
 def test_segments_and_predictions_come_from_stored_features(spark):
     for job, label in ((models.customer_segments, "customer-purchases"),
                        (models.delivery_days_model, "encoded-delivery-features")):
