@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 
 from starloom.jobs import models, warehouse
 from starloom.session import fresh_folder
+from starloom.sources.csv_records import csv_records
 from tests.conftest import data_dir
 
 
@@ -25,3 +26,11 @@ def test_segments_and_predictions_come_from_stored_features(spark):
                        (models.delivery_days_model, "encoded-delivery-features")):
         files = job(spark, data_dir("sf0.001")).inputFiles()
         assert files and all(label in f for f in files)
+
+
+def test_places_of_records_hold_no_paths(spark, tmp_path):
+    for name in ("b", "a"):
+        (tmp_path / f"{name}.csv").write_text(f'id,text\n1,"{name}\nx"\n2,{name}\n')
+    (records,) = csv_records(spark, str(tmp_path)).values()
+    assert records.schema["place"].dataType["file"].dataType.typeName() == "integer"
+    assert [r.record for r in records.orderBy("place").collect()] == ['1,"a\nx"', "2,a", '1,"b\nx"', "2,b"]
