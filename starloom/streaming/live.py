@@ -22,6 +22,7 @@ Two patterns are used:
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,7 @@ from starloom.functions.cleaning import hour_start, parse_money, parse_number, p
 from starloom.operators.dedup import drop_missing_keys, keep_first
 from starloom.plans import star
 from starloom.schemas import RAW_SCHEMAS, RAW_TABLE_NAMES, WAREHOUSE_SCHEMAS
+from starloom.sources.files import write_once
 from starloom.streaming.store import BATCH, BatchStore
 
 
@@ -314,23 +316,28 @@ class FactStores:
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Store one batch's records, then rebuild and replace the fact rows
-        of every order the batch touched."""
-        batch = batch.persist()
+        of every order the batch touched.
+
+        The batch's own records are all needed, so only those of earlier
+        batches are searched for touched orders.
+        """
+        spark, batch = self.fact.spark, batch.persist()
         try:
-            for kind in FACT_KINDS:
-                cols = [f.name for f in RAW_SCHEMAS[kind].fields]
-                self.records[kind].write(batch.filter(F.col("_kind") == kind).select(cols),
-                                         batch_id)
-            touched = drop_missing_keys(batch.select("order_id"), ["order_id"]).distinct()
-            any_store = self.records["lines"]
-            # At most ``buckets`` values, so this list is small by construction.
-            buckets = [r[0] for r in touched.select(any_store.bucket_of("order_id").alias("b"))
-                       .distinct().collect()]
-            current = {k: self.records[k].batches(buckets).drop(BATCH)
-                       .join(touched, "order_id", "left_semi") for k in FACT_KINDS}
-            self.fact.write(star.fact_from(current, keep_context=False), batch_id)
+            stored = {kind: self.records[kind].write(batch.filter(F.col("_kind") == kind), batch_id)
+                      for kind in FACT_KINDS}
         finally:
             batch.unpersist()
+        current = {kind: spark.read.schema(self.records[kind].schema).parquet(path).select(self.records[kind].schema.names)
+                   for kind, path in stored.items()}
+        if batch_id > 0:
+            ids = reduce(DataFrame.unionByName, (rows.select("order_id") for rows in current.values()))
+            touched = write_once(drop_missing_keys(ids, ["order_id"]).distinct(), "touched-orders")
+            # At most as many values as there are buckets, so this list is small by construction.
+            buckets = [r[0] for r in touched.select(self.records["lines"].bucket_of("order_id")).distinct().collect()]
+            current = {kind: rows.unionByName(self.records[kind].batches(buckets, before=batch_id).drop(BATCH)
+                                              .join(touched, "order_id", "left_semi"))
+                       for kind, rows in current.items()}
+        self.fact.write(star.fact_from(current, keep_context=False), batch_id)
 
     def current_fact(self) -> DataFrame:
         """Per order, the fact rows of the latest batch that rebuilt it."""

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from starloom.session import fresh_folder
-from starloom.sources.csv_records import open_after
+from starloom.sources.csv_records import _LINES, _last_lines, open_after
 from starloom.sources.extracts import read_headed_csv
 from tests.test_csv_extracts import write
 
@@ -65,3 +65,12 @@ def test_open_fields_are_followed_from_either_state():
                 now = opened if now else closed
                 expected.append(now)
             assert open_after(*ends, state).tolist() == expected
+
+
+def test_blocks_are_summed_up_without_sorting_their_lines(spark, capsys):
+    rows = [(f"line {n}", "a.csv", block, n, n % 2 == 0, False, n, -1) for block in (0, 200) for n in range(5)]
+    summed = _last_lines(spark.createDataFrame(rows, _LINES))
+    assert sorted((r.block, r.header, r.open_0, r.first_0) for r in summed.collect()) == [
+        (0, "line 0", True, 4), (200, "line 0", True, 4)]
+    summed.explain()
+    assert "Sort" not in capsys.readouterr().out
